@@ -11,7 +11,7 @@ _HOUR = "([01][0-9]|2[0-3])"
 _MIN_SEC = "[0-5][0-9]"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_DATE_OR_DATETIME = (
-    f"^({_DATE})([ T]{_HOUR}:{_MIN_SEC}:{_MIN_SEC}(\\.[0-9]+)?(Z|[+-]{_HOUR}:{_MIN_SEC})?)?$"
+    f"^({_DATE})([ T]{_HOUR}:{_MIN_SEC}:{_MIN_SEC}(\\.[0-9]+)?(Z|[+-]{_HOUR}:{_MIN_SEC})?)?\\z"
 )
 
 

@@ -55,16 +55,3 @@ def normalize_name_py(name: str, index: int, force_suffix: bool = False) -> str:
     if len(s) > MAX_NAME_LENGTH or force_suffix:
         s = f"{s[:KEPT_PREFIX]}_{index}"
     return s
-
-
-def normalize_names_py(names: list[str]) -> list[str]:
-    """Portable names for a list of names in index order, collisions resolved."""
-    given: set[str] = set()
-    out = []
-    for i, n in enumerate(names, start=1):
-        s = normalize_name_py(n, i)
-        if s in given:
-            s = normalize_name_py(n, i, force_suffix=True)
-        given.add(s)
-        out.append(s)
-    return out
