@@ -61,3 +61,43 @@ def coerce_values(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(is_news, coerce.to_boolean(v)).alias("newsletter"),
         F.when(~is_news, coerce.to_date_iso(v)).alias("birth_date"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The same results in plain SQL over the staged tables, used by the tests.
+
+FORMAT_DATETIME_SQL = """
+SELECT id, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_text,
+       strftime(expires_at, '%Y-%m-%d %H:%M:%S') AS expires_text
+FROM wp_mepr_transactions
+"""
+
+FORMAT_TIME_SQL = "SELECT id, strftime(created_at, '%H:%M:%S') AS created_time FROM wp_mepr_transactions"
+
+FORMAT_NUMBERS_SQL = """
+SELECT id, regexp_replace(CAST(CAST(amount AS DECIMAL(38, 10)) AS VARCHAR), '\\.?0+$', '') AS amount_text
+FROM wp_mepr_transactions
+"""
+
+EPOCH_TO_DATETIME_SQL = """
+SELECT umeta_id, user_id, CAST(epoch_ms(CAST(meta_value AS BIGINT)) AS TIMESTAMP) AS member_since
+FROM wp_usermeta
+WHERE meta_key = 'member_since' AND regexp_full_match(meta_value, '[0-9]{11,13}')
+"""
+
+STRIP_NUL_SQL = "SELECT umeta_id, replace(meta_value, chr(0), '') AS meta_value FROM wp_usermeta"
+
+FLATTEN_TEXT_SQL = """
+SELECT umeta_id, regexp_replace(meta_value, '\\r\\n|[\\r\\n\\t\\x00]', ' ', 'g') AS meta_value FROM wp_usermeta
+"""
+
+COERCE_VALUES_SQL = """
+SELECT umeta_id, meta_key,
+       CASE WHEN meta_key = 'newsletter' THEN lower(meta_value) IN ('true', '1', 'yes', 'si', 'y', 's') END
+         AS newsletter,
+       CASE WHEN meta_key = 'birth_date'
+             AND regexp_full_match(meta_value,
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?')
+            THEN CAST(try_strptime(substr(meta_value, 1, 10), '%Y-%m-%d') AS DATE) END AS birth_date
+FROM wp_usermeta WHERE meta_key IN ('newsletter', 'birth_date')
+"""

@@ -29,3 +29,30 @@ def capture_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per collection and status, the number of files and their bytes."""
     baseline, current = _listings(spark, source_dir)
     return fixity.status_counts(fixity.verify_fixity(baseline, current))
+
+
+# ------------------------------------------------------------ reference SQL
+# The same results in plain SQL over the staged listings, used by the tests.
+
+_FIXITY_SQL = """
+WITH b AS (SELECT path, max(mtime) AS mtime, max(sha256) AS sha256, max(size_bytes) AS size_bytes
+           FROM file_snapshots WHERE snapshot = 'baseline' GROUP BY path),
+c AS (SELECT path, max(mtime) AS mtime, max(sha256) AS sha256, max(size_bytes) AS size_bytes
+      FROM file_snapshots WHERE snapshot = 'current' GROUP BY path),
+fixity AS (
+  SELECT coalesce(c.path, b.path) AS path,
+         CASE WHEN b.path IS NULL THEN 'untracked' WHEN c.path IS NULL THEN 'missing'
+              WHEN b.mtime = c.mtime THEN 'unchanged' WHEN b.sha256 = c.sha256 THEN 'touched'
+              ELSE 'modified' END AS status,
+         coalesce(c.mtime, b.mtime) AS mtime, coalesce(c.sha256, b.sha256) AS sha256,
+         coalesce(c.size_bytes, b.size_bytes) AS size_bytes
+  FROM b FULL OUTER JOIN c ON b.path = c.path
+)"""
+
+VERIFY_FIXITY_SQL = _FIXITY_SQL + "\nSELECT path, status, mtime, sha256 FROM fixity\n"
+
+CAPTURE_STATUS_COUNTS_SQL = _FIXITY_SQL + """
+SELECT split_part(path, '/', 1) AS collection, status, count(DISTINCT path) AS files,
+       CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes
+FROM fixity GROUP BY 1, 2
+"""

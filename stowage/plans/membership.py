@@ -198,3 +198,141 @@ def eligible_members_report(spark: SparkSession, source_dir: str, out: str | Non
     write_xlsx(table, run_folder(base + "/workbook"),
                order_by=[F.desc("consecutive_years"), F.col("user_id")]).collect()
     return table
+
+
+# ------------------------------------------------------------ reference SQL
+# The same results stated in plain SQL over the staged tables (one view per
+# table), used by the tests to check the jobs above.  Where the analysis
+# leaves a choice open (which of several stored names a user shows), the SQL
+# makes the same choice as the jobs: the earliest stored attribute.
+
+_PAID_YEARS_SQL = """
+years AS (
+  SELECT DISTINCT t.user_id, CAST(year(t.created_at) AS INTEGER) AS year
+  FROM wp_mepr_transactions t
+  WHERE t.status = 'complete' AND t.created_at IS NOT NULL
+    AND EXISTS (SELECT 1 FROM wp_users u WHERE u.id = t.user_id)
+)"""
+
+_CHOSEN_NAMES_SQL = """
+ranked_names AS (
+  SELECT user_id, meta_key, meta_value,
+         row_number() OVER (PARTITION BY user_id, meta_key ORDER BY umeta_id) AS rn
+  FROM wp_usermeta WHERE meta_key IN ('first_name', 'last_name')
+),
+names AS (
+  SELECT user_id,
+         max(meta_value) FILTER (WHERE meta_key = 'first_name') AS first_name,
+         max(meta_value) FILTER (WHERE meta_key = 'last_name') AS last_name
+  FROM ranked_names WHERE rn = 1 GROUP BY user_id
+)"""
+
+_TENURE_SQL = f"""
+WITH {_PAID_YEARS_SQL},
+{_CHOSEN_NAMES_SQL},
+pop AS (
+  SELECT u.id AS user_id, u.user_email, n.first_name, n.last_name, u.display_name,
+         n.first_name || ' ' || n.last_name AS first_last_name
+  FROM wp_users u LEFT JOIN names n ON n.user_id = u.id
+  WHERE u.id IN (SELECT user_id FROM years)
+),
+joined AS (
+  SELECT user_id, string_agg(lpad(CAST(year AS VARCHAR), 4, '0'), ',' ORDER BY year) AS years
+  FROM years GROUP BY user_id
+),
+gaps AS (
+  SELECT p.user_id, min(k.k) AS first_gap
+  FROM pop p CROSS JOIN range(0, 21) AS k(k)
+  WHERE NOT EXISTS (SELECT 1 FROM years y WHERE y.user_id = p.user_id AND y.year = 2022 - k.k)
+  GROUP BY p.user_id
+),
+e AS (SELECT user_email AS v, string_agg(CAST(user_id AS VARCHAR), ',' ORDER BY user_id) AS ids
+      FROM pop WHERE user_email IS NOT NULL GROUP BY user_email HAVING count(*) >= 2),
+d AS (SELECT display_name AS v, string_agg(CAST(user_id AS VARCHAR), ',' ORDER BY user_id) AS ids
+      FROM pop WHERE display_name IS NOT NULL GROUP BY display_name HAVING count(*) >= 2),
+f AS (SELECT first_last_name AS v, string_agg(CAST(user_id AS VARCHAR), ',' ORDER BY user_id) AS ids
+      FROM pop WHERE first_last_name IS NOT NULL GROUP BY first_last_name HAVING count(*) >= 2),
+tenure AS (
+  SELECT p.user_id, p.user_email, p.first_name, p.last_name, p.display_name, j.years,
+         CAST(coalesce(g.first_gap, 21) AS INTEGER) AS consecutive_years,
+         coalesce(e.ids, '0') AS user_email_dupes, coalesce(d.ids, '0') AS display_name_dupes,
+         coalesce(f.ids, '0') AS first_last_name_dupes
+  FROM pop p JOIN joined j ON j.user_id = p.user_id
+  LEFT JOIN gaps g ON g.user_id = p.user_id
+  LEFT JOIN e ON e.v = p.user_email LEFT JOIN d ON d.v = p.display_name LEFT JOIN f ON f.v = p.first_last_name
+)"""
+
+MEMBER_USERS_SQL = """
+SELECT u.id AS user_id, u.user_email, u.display_name, f.meta_value AS first_name, l.meta_value AS last_name
+FROM wp_users u
+LEFT JOIN wp_usermeta f ON f.user_id = u.id AND f.meta_key = 'first_name'
+LEFT JOIN wp_usermeta l ON l.user_id = u.id AND l.meta_key = 'last_name'
+"""
+
+ATTACH_ATTRIBUTES_SQL = """
+SELECT u.id AS user_id, u.user_email, a.meta_value AS first_name, b.meta_value AS last_name,
+       c.meta_value AS billing_phone, d.meta_value AS billing_city, e.meta_value AS newsletter
+FROM wp_users u
+LEFT JOIN wp_usermeta a ON a.user_id = u.id AND a.meta_key = 'first_name'
+LEFT JOIN wp_usermeta b ON b.user_id = u.id AND b.meta_key = 'last_name'
+LEFT JOIN wp_usermeta c ON c.user_id = u.id AND c.meta_key = 'billing_phone'
+LEFT JOIN wp_usermeta d ON d.user_id = u.id AND d.meta_key = 'billing_city'
+LEFT JOIN wp_usermeta e ON e.user_id = u.id AND e.meta_key = 'newsletter'
+"""
+
+ACTIVITY_YEARS_SQL = f"""
+WITH {_PAID_YEARS_SQL},
+{_CHOSEN_NAMES_SQL}
+SELECT y.user_id, y.year, u.user_email, n.first_name, n.last_name, u.display_name
+FROM years y JOIN wp_users u ON u.id = y.user_id LEFT JOIN names n ON n.user_id = y.user_id
+"""
+
+COLLECT_YEARS_SQL = f"""
+WITH {_PAID_YEARS_SQL}
+SELECT user_id, string_agg(lpad(CAST(year AS VARCHAR), 4, '0'), ',' ORDER BY year) AS years
+FROM years GROUP BY user_id
+"""
+
+CONSECUTIVE_YEARS_SQL = _TENURE_SQL + "\nSELECT user_id, consecutive_years FROM tenure\n"
+
+DUPLICATE_GROUPS_SQL = _TENURE_SQL + """
+SELECT user_id, user_email_dupes, display_name_dupes, first_last_name_dupes FROM tenure
+"""
+
+MEMBERSHIP_TENURE_REPORT_SQL = _TENURE_SQL + "\nSELECT * FROM tenure\n"
+
+_REQUESTS_SQL = """
+requests AS (
+  SELECT CAST(row_number() OVER (ORDER BY order_id) AS BIGINT) AS id,
+         billing_first_name AS first_name, billing_last_name AS last_name, billing_e_mail AS email,
+         billing_phone AS phone, customer_id AS user_id
+  FROM interesse
+),
+counts AS (
+  SELECT billing_e_mail AS v, count(*) AS n FROM interesse
+  WHERE billing_e_mail IS NOT NULL GROUP BY billing_e_mail HAVING count(*) >= 2
+),
+report AS (
+  SELECT r.*,
+         CAST(CASE WHEN r.email IN (SELECT email FROM aktive_medlemmer WHERE email IS NOT NULL)
+                   THEN CASE WHEN r.email IN (SELECT billettkjoeper_e_post FROM partoutkort
+                                              WHERE billettkjoeper_e_post IS NOT NULL) THEN 2 ELSE 1 END
+                   ELSE 0 END AS INTEGER) AS active_member,
+         CAST(coalesce(c.n, 0) AS INTEGER) AS duplicates
+  FROM requests r LEFT JOIN counts c ON c.v = r.email
+)"""
+
+REQUEST_ROWS_SQL = f"WITH {_REQUESTS_SQL}\nSELECT id, first_name, last_name, email, phone, user_id FROM requests\n"
+
+REQUEST_DUPLICATES_SQL = f"WITH {_REQUESTS_SQL}\nSELECT id, email, duplicates FROM report\n"
+
+MEMBERSHIP_TIER_SQL = f"WITH {_REQUESTS_SQL}\nSELECT id, email, active_member FROM report\n"
+
+REQUEST_REPORT_SQL = f"""WITH {_REQUESTS_SQL}
+SELECT id, first_name, last_name, email, phone, user_id, active_member, duplicates FROM report
+"""
+
+ELIGIBLE_MEMBERS_REPORT_SQL = _TENURE_SQL + f""",
+{_REQUESTS_SQL}
+SELECT * FROM tenure WHERE user_email IN (SELECT email FROM report WHERE active_member = 1)
+"""

@@ -17,3 +17,29 @@ def archive_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = read_tables(spark, source_dir, KEY_SPECS)
     return key_report(tables, KEY_SPECS)
+
+
+# Reference SQL for the report, used by the tests.
+ARCHIVE_READINESS_SQL = """
+SELECT 'wp_users' AS table_name, count(*) AS row_count, count(*) - count(DISTINCT id) AS surplus_key_rows,
+       CAST(0 AS BIGINT) AS orphan_rows FROM wp_users
+UNION ALL
+SELECT 'wp_usermeta', count(*), count(*) - count(DISTINCT umeta_id),
+       count(*) FILTER (WHERE user_id IS NOT NULL AND user_id <> 0
+                        AND NOT EXISTS (SELECT 1 FROM wp_users u WHERE u.id = m.user_id))
+FROM wp_usermeta m
+UNION ALL
+SELECT 'wp_mepr_transactions', count(*), count(*) - count(DISTINCT id),
+       count(*) FILTER (WHERE user_id IS NOT NULL AND user_id <> 0
+                        AND NOT EXISTS (SELECT 1 FROM wp_users u WHERE u.id = t.user_id))
+FROM wp_mepr_transactions t
+UNION ALL
+SELECT 'wp_posts', count(*), count(*) - count(DISTINCT id),
+       count(*) FILTER (WHERE (post_author IS NOT NULL AND post_author <> 0
+                               AND NOT EXISTS (SELECT 1 FROM wp_users u WHERE u.id = p.post_author))
+                           OR (post_parent IS NOT NULL AND post_parent <> 0
+                               AND NOT EXISTS (SELECT 1 FROM wp_posts q WHERE q.id = p.post_parent)))
+FROM wp_posts p
+UNION ALL
+SELECT 'interesse', count(*), count(*) - count(DISTINCT order_id), CAST(0 AS BIGINT) FROM interesse
+"""
