@@ -25,12 +25,15 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
+def rename(spark: SparkSession, src: str, dst: str, overwrite: bool = False) -> bool:
+    """Move ``src`` to ``dst``; with ``overwrite`` an earlier file at ``dst`` is replaced."""
     fs, jsrc = _fs(spark, src)
     jdst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
     parent = jdst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
+    if overwrite and fs.exists(jdst) and fs.isFile(jdst):
+        fs.delete(jdst, False)
     return bool(fs.rename(jsrc, jdst))
 
 

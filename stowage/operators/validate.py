@@ -118,18 +118,6 @@ def cell(i: int) -> Column:
     return F.when(F.size("cells") > i, F.element_at("cells", i + 1)).otherwise(F.lit(""))
 
 
-def _by_resource(resources: list[Resource], build) -> Column:
-    """An array of error structs chosen by resource; ``build(resource)`` gives its list."""
-    expr = None
-    empty = F.array().cast("array<struct<column:string,error:string,value:string>>")
-    for r in resources:
-        items = build(r)
-        arr = F.array(*items) if items else empty
-        cond = F.col("resource") == r.name
-        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-    return (expr.otherwise(empty) if expr is not None else empty)
-
-
 def _err(column: Column | str | None, error: str, value: Column) -> Column:
     col = F.lit(column) if isinstance(column, str) or column is None else column
     return F.struct(col.cast("string").alias("column"), F.lit(error).alias("error"), value.cast("string").alias("value"))
@@ -141,19 +129,28 @@ def _explode_errors(framed: DataFrame, arr: Column) -> DataFrame:
                        F.col("e.value").alias("value"))
 
 
-def _cell_check(framed: DataFrame, resources: list[Resource], make) -> DataFrame:
-    """Run ``make(field, cell) -> struct or NULL`` over every field of non-blank data lines."""
-    data = framed.filter(~F.col("is_header") & ~F.col("blank"))
+def _union(parts: list[DataFrame], spark) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], ERROR_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-    def build(r: Resource):
-        items = []
-        for i, f in enumerate(r.fields):
-            e = make(f, cell(i))
-            if e is not None:
-                items.append(e)
-        return items
 
-    return _explode_errors(data, _by_resource(resources, build))
+def _cell_check(framed: DataFrame, resources: list[Resource], make) -> DataFrame:
+    """Run ``make(field, cell) -> struct or NULL`` over every field of non-blank data lines.
+
+    Each resource gets its own small projection (filtered on its name), so the
+    generated code stays compact however many resources and fields there are.
+    """
+    data = framed.filter(~F.col("is_header") & ~F.col("blank"))
+    parts = []
+    for r in resources:
+        items = [e for e in (make(f, cell(i)) for i, f in enumerate(r.fields)) if e is not None]
+        if items:
+            parts.append(_explode_errors(data.filter(F.col("resource") == r.name), F.array(*items)))
+    return _union(parts, framed.sparkSession)
 
 
 def _only(framed: DataFrame, resources: list[Resource]) -> DataFrame:
@@ -166,7 +163,8 @@ def check_structure(lines: DataFrame, resources: list[Resource], include_blank:
     if not include_blank:
         framed = framed.filter(F.col("is_header") | ~F.col("blank"))
 
-    def build(r: Resource):
+    parts = []
+    for r in resources:
         n = len(r.fields)
         header_bad = F.col("is_header") & (F.col("line") != r.header)
         data = ~F.col("is_header")
@@ -176,11 +174,11 @@ def check_structure(lines: DataFrame, resources: list[Resource], include_blank:
             .when(data & (F.size("cells") < n), F.lit("missing-cell"))
             .when(data & (F.size("cells") > n), F.lit("extra-cell"))
         )
-        e = F.when(kind.isNotNull(), F.struct(F.lit(None).cast("string").alias("column"), kind.alias("error"),
-                                              F.col("line").alias("value")))
-        return [e]
-
-    return _explode_errors(framed, _by_resource(resources, build))
+        mine = framed.filter(F.col("resource") == r.name)
+        parts.append(mine.filter(kind.isNotNull()).select(
+            "resource", "line_no", F.lit(None).cast("string").alias("column"), kind.alias("error"),
+            F.col("line").alias("value")))
+    return _union(parts, framed.sparkSession)
 
 
 def check_types(lines: DataFrame, resources: list[Resource]) -> DataFrame:
@@ -300,22 +298,52 @@ def empty_row_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _cell_errors(f: Field, c: Column) -> list[Column]:
+    """Type, required, length and domain errors of one cell, each a struct or NULL."""
+    errs = []
+    if f.type != "string":
+        errs.append(F.when((c != "") & ~valid_as(c, f.type), _err(f.name, "type", c)))
+    if f.required:
+        errs.append(F.when(c == "", _err(f.name, "required", F.lit(""))))
+    if f.type == "string" and f.max_length is not None:
+        errs.append(F.when(F.char_length(c) > f.max_length, _err(f.name, "max-length", c)))
+    if f.pattern:
+        errs.append(F.when((c != "") & ~c.rlike(f"^(?:{f.pattern})\\z"), _err(f.name, "pattern", c)))
+    if f.enum is not None:
+        errs.append(F.when((c != "") & ~c.isin(*f.enum), _err(f.name, "enum", c)))
+    return errs
+
+
 def all_errors(lines: DataFrame, resources: list[Resource], fkeys: list[ForeignKey]) -> DataFrame:
-    """Every error of every check, with blank lines removed first."""
-    kept = frame_lines(lines).filter(F.col("is_header") | ~F.col("blank")).select("resource", "line_no", "line")
-    checks = [
-        check_structure(kept, resources, include_blank=False),
-        check_types(kept, resources),
-        check_required(kept, resources),
-        check_max_length(kept, resources),
-        check_domain(kept, resources),
-        check_unique(kept, resources),
-        check_foreign_keys(kept, resources, fkeys),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    """Every error of every check, with blank lines removed first.
+
+    The lines are framed once and checkpointed; per resource one projection
+    yields its structure and cell errors together, then the key checks add a
+    grouped pass for primary keys and an anti-join per foreign key.
+    """
+    from stowage.workspace import checkpoint
+
+    framed = _only(frame_lines(lines), resources)
+    kept = checkpoint(framed.filter(F.col("is_header") | ~F.col("blank")))
+    parts = []
+    for r in resources:
+        n = len(r.fields)
+        header_bad = F.col("is_header") & (F.col("line") != r.header)
+        data = ~F.col("is_header")
+        kind = (
+            F.when(header_bad, F.lit("header"))
+            .when(data & (F.size("cells") < n), F.lit("missing-cell"))
+            .when(data & (F.size("cells") > n), F.lit("extra-cell"))
+        )
+        structure = F.when(kind.isNotNull(), F.struct(F.lit(None).cast("string").alias("column"),
+                                                      kind.alias("error"), F.col("line").alias("value")))
+        cells = [e for i, f in enumerate(r.fields) for e in _cell_errors(f, cell(i))]
+        guarded = [F.when(data, e) for e in cells]
+        mine = kept.filter(F.col("resource") == r.name)
+        parts.append(_explode_errors(mine, F.array(structure, *guarded)))
+    parts.append(check_unique(kept.select("resource", "line_no", "line"), resources))
+    parts.append(check_foreign_keys(kept.select("resource", "line_no", "line"), resources, fkeys))
+    return _union(parts, lines.sparkSession)
 
 
 def validation_summary(lines: DataFrame, resources: list[Resource], fkeys: list[ForeignKey]) -> DataFrame:
