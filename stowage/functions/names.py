@@ -55,3 +55,19 @@ def normalize_name_py(name: str, index: int, force_suffix: bool = False) -> str:
     if len(s) > MAX_NAME_LENGTH or force_suffix:
         s = f"{s[:KEPT_PREFIX]}_{index}"
     return s
+
+
+def scoped_names(items: list[tuple[str, int]]) -> list[str]:
+    """Portable names of ``(name, index)`` pairs of one scope, in index order.
+
+    A name equal to one already given to a smaller index takes the suffix.
+    """
+    given: set[str] = set()
+    out = {}
+    for name, index in sorted(items, key=lambda x: x[1]):
+        n = normalize_name_py(name, index)
+        if n in given:
+            n = normalize_name_py(name, index, force_suffix=True)
+        given.add(n)
+        out[(name, index)] = n
+    return [out[i] for i in items]
