@@ -107,3 +107,16 @@ def concat_parts(spark: SparkSession, parts: list[str], target: str) -> None:
                 stream.close()
     finally:
         out.close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.isFile(jpath))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly inside ``path`` (metadata only), sorted."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isDirectory())
