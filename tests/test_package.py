@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stowage.operators.keys import KeySpec, Reference
@@ -87,3 +89,18 @@ def test_package_rerun_skips_finished_tables(spark, scratch):
     results, _ = package.write_package(broken, keys, scratch, ["parent", "child"])
     assert [r.resource for r in results] == ["parent", "child"]
     assert os.path.getmtime(f"{scratch}/data/parent.tsv") == before
+
+
+def test_package_reads_back_typed(spark, scratch):
+    from stowage.sources.package import PackageError, read_package
+
+    df = spark.createDataFrame(
+        [(1, "a\tb", 2.5, True), (2, None, None, None)], "id long, txt string, x double, flag boolean")
+    package.write_package({"t": df}, {"t": KeySpec(("id",))}, scratch, ["t"])
+    pkg = read_package(spark, scratch)
+    assert pkg.keys["t"].primary_key == ("id",)
+    assert pkg.counts == {"t": 2}
+    rows = sorted(tuple(r) for r in pkg.tables["t"].collect())
+    assert rows == [(1, "a b", 2.5, True), (2, None, None, None)]
+    with pytest.raises(PackageError):
+        read_package(spark, scratch + "/nothing")
