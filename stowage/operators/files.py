@@ -264,3 +264,75 @@ def unpack_files(spark: SparkSession, tars: DataFrame, verify: bool = True) -> D
                     yield pd.DataFrame(rows, columns=["tar_path", "path", "size_bytes", "content", "rejected"])
 
     return paths.repartition(n, "tar_path").mapInPandas(read, MEMBER_SCHEMA)
+
+
+LISTING_SCHEMA = "path string, size_bytes long, mtime timestamp_ntz"
+
+
+def file_listing(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """``path``, ``size_bytes`` and ``mtime`` of every file under ``root``, without reading contents."""
+    _, base = filesystem(root)
+    base = base.rstrip("/")
+    files, dirs = _listing_roots(spark, root)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    seeds = spark.createDataFrame([(d, True) for d in dirs] + [(f, False) for f in files],
+                                  "entry string, is_dir boolean")
+
+    def expand(batches):
+        import datetime as dt
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        lfs, _ = filesystem(root)
+        for batch in batches:
+            rows = []
+            for entry, is_dir in zip(batch["entry"], batch["is_dir"]):
+                infos = (lfs.get_file_info(pafs.FileSelector(entry, recursive=True)) if is_dir
+                         else [lfs.get_file_info(entry)])
+                for i in infos:
+                    if i.type == pafs.FileType.File:
+                        t = dt.datetime.fromtimestamp(int(i.mtime_ns // 1_000_000_000), dt.timezone.utc)
+                        rows.append((posixpath.relpath(i.path, base), int(i.size), t.replace(tzinfo=None)))
+            if rows:
+                yield pd.DataFrame(rows, columns=["path", "size_bytes", "mtime"])
+
+    return seeds.repartition(n, "entry").mapInPandas(expand, LISTING_SCHEMA)
+
+
+def digests(spark: SparkSession, root: str, paths: DataFrame, algorithm: str = "sha256",
+            partitions: int | None = None) -> DataFrame:
+    """``(path, sha256)`` for the given relative paths under ``root``."""
+    _, base = filesystem(root)
+    base = base.rstrip("/")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def hash_files(batches):
+        import pandas as pd
+
+        lfs, _ = filesystem(root)
+        for batch in batches:
+            out = [(p, _digest(lfs, f"{base}/{p}", algorithm)) for p in batch["path"]]
+            if out:
+                yield pd.DataFrame(out, columns=["path", "sha256"])
+
+    return paths.select("path").repartition(n, "path").mapInPandas(hash_files, "path string, sha256 string")
+
+
+def check_tree(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """Classify the files under ``root`` against a recorded ``manifest``, reading
+    only files whose modification time changed.
+
+    Returns ``path, status, mtime, sha256, size_bytes`` as ``verify_fixity``
+    does; a file with an unchanged mtime keeps its recorded digest.
+    """
+    from stowage.operators.fixity import verify_fixity
+
+    listing = file_listing(spark, root)
+    recorded = manifest.select("path", F.col("mtime").alias("_old_mtime"), F.col("sha256").alias("_old_sha"))
+    joined = listing.join(recorded, "path", "left")
+    changed = joined.filter(F.col("_old_mtime").isNull() | (F.col("_old_mtime") != F.col("mtime")))
+    fresh = digests(spark, root, changed)
+    current = (joined.join(fresh, "path", "left")
+               .select("path", "size_bytes", "mtime", F.coalesce("sha256", "_old_sha").alias("sha256")))
+    return verify_fixity(manifest, current)

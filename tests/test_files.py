@@ -81,3 +81,24 @@ def test_unpack_rejects_escaping_members(spark, scratch):
     assert rows["ok.txt"] == (False, bytearray(b"fine"))
     assert rows["../escape.txt"] == (True, None)
     assert rows["/abs.txt"] == (True, None)
+
+
+def test_tree_check_reads_only_changed_files(spark, scratch):
+    root = scratch + "/t"
+    _tree(root)
+    manifest = files.file_manifest(spark, root).cache()
+    manifest.count()
+    os.utime(os.path.join(root, "a/one.txt"), (1_600_000_000, 1_600_000_000))
+    with open(os.path.join(root, "top.txt"), "wb") as f:
+        f.write(b"changed")
+    os.utime(os.path.join(root, "top.txt"), (1_600_000_500, 1_600_000_500))
+    # Content changed behind an unchanged mtime is not seen: the file is never read.
+    hidden = os.path.join(root, "a/.hidden")
+    stamp = os.stat(hidden).st_mtime_ns
+    with open(hidden, "wb") as f:
+        f.write(b"other bytes")
+    os.utime(hidden, ns=(stamp, stamp))
+    checked = {r.path: (r.status, r.sha256) for r in files.check_tree(spark, root, manifest).collect()}
+    recorded = {r.path: r.sha256 for r in manifest.collect()}
+    assert checked["a/one.txt"][0] == "touched" and checked["top.txt"][0] == "modified"
+    assert checked["a/.hidden"] == ("unchanged", recorded["a/.hidden"])
