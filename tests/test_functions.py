@@ -79,3 +79,18 @@ def test_iso_dates(spark, value, expected):
 ])
 def test_plain_numbers(spark, value, expected):
     assert _one(spark, numbers.plain_number, value, "double") == expected
+
+
+def test_coerce_values_by_kind(spark):
+    df = spark.createDataFrame(
+        [("3.0", "2.5", "Si", "2001-02-03 04:05:06.7", "12:30:00", "31.12.2020"),
+         ("x", None, "0", "2001-02-03T04:05:06+02:00", "junk", "1.1.2020")],
+        "i string, f string, b string, d string, t string, p string")
+    out = coerce.coerce_values(df, {"i": "int", "f": "float", "b": "bool", "d": "datetime", "t": "datetime",
+                                    "p": "dd.MM.yyyy"}).collect()
+    assert (out[0].i, out[0].f, out[0].b) == (3, 2.5, True)
+    assert out[0].d == dt.datetime(2001, 2, 3, 4, 5, 6, 700000)
+    assert out[0].t == dt.datetime(1900, 1, 1, 12, 30)
+    assert out[0].p == dt.datetime(2020, 12, 31)
+    assert (out[1].i, out[1].f, out[1].b, out[1].t, out[1].p) == (None, None, False, None, None)
+    assert out[1].d == dt.datetime(2001, 2, 3, 4, 5, 6)
