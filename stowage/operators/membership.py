@@ -92,21 +92,28 @@ def duplicate_groups(df: DataFrame, id_col: str, fields: Iterable[str], suffix:
     """For each field, the ascending ids of all rows sharing the row's exact value.
 
     The list includes the row's own id and is joined by ','; it is '0' when the
-    value is unique or NULL.  Values are grouped with a partial aggregation and
-    joined back on the value.
+    value is unique or NULL.  All fields are handled in one pass: rows are
+    unpivoted to ``(field, value, id)``, grouped once on ``(field, value)``
+    (counts pre-aggregate map-side), and the id lists are joined back to the
+    unpivoted rows on the same partitioning, then folded per id.
     """
-    out = df
-    for f in fields:
-        groups = (
-            df.filter(F.col(f).isNotNull())
-            .groupBy(F.col(f).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list(F.col(id_col))).alias("_ids"))
-            .filter("_n >= 2")
-            .select("_v", F.array_join(F.col("_ids").cast("array<string>"), ",").alias(f + suffix))
-        )
-        out = out.join(groups, out[f] == groups["_v"], "left").drop("_v")
-        out = out.withColumn(f + suffix, F.coalesce(F.col(f + suffix), F.lit("0")))
-    return out
+    fields = list(fields)
+    long = df.select(
+        F.col(id_col).alias("_id"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("string").alias("v")) for f in fields]))
+        .alias("_kv"),
+    ).select("_id", F.col("_kv.f").alias("_f"), F.col("_kv.v").alias("_v"))
+    groups = (
+        long.filter(F.col("_v").isNotNull())
+        .groupBy("_f", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("_id")).alias("_ids"))
+        .filter("_n >= 2")
+        .select("_f", "_v", F.array_join(F.col("_ids").cast("array<string>"), ",").alias("_list"))
+    )
+    per_id = long.join(groups, ["_f", "_v"], "left").groupBy("_id").agg(*[
+        F.coalesce(F.max(F.when(F.col("_f") == f, F.col("_list"))), F.lit("0")).alias(f + suffix) for f in fields
+    ])
+    return df.join(per_id, df[id_col] == per_id["_id"], "left").drop("_id")
 
 
 def duplicate_counts(df: DataFrame, key: str, out: str = "duplicates") -> DataFrame:

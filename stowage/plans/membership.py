@@ -20,7 +20,7 @@ from stowage.plans.membership_schema import ANALYSIS_TABLES
 from stowage.plans.outputs import replace_table, run_folder
 from stowage.sinks.xlsx import write_xlsx
 from stowage.sources.tables import read_table, read_tables, require_tables
-from stowage.workspace import job_dir
+from stowage.workspace import checkpoint, job_dir
 
 ANCHOR_YEAR = 2022
 STREAK_SPAN = 21
@@ -74,6 +74,8 @@ def tenure_frame(users: DataFrame, meta: DataFrame, payments: DataFrame,
     summary = M.year_summary(paid_years(users, payments), "user_id", "year", anchor, span)
     people = people_frame(users, meta).join(summary, "user_id")
     people = people.withColumn("first_last_name", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
+    # The population feeds the report and every duplicate field; materialize it once.
+    people = checkpoint(people)
     with_dupes = M.duplicate_groups(people, "user_id", DUPLICATE_FIELDS)
     return with_dupes.select(*TENURE_COLUMNS)
 
