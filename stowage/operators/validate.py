@@ -97,12 +97,19 @@ def typed_value(cell: Column, type_name: str) -> Column:
     return F.when(ok, cell)
 
 
+FRAMED_COLUMNS = ("is_header", "blank", "cells")
+
+
 def frame_lines(lines: DataFrame) -> DataFrame:
     """Mark headers and blank lines and split cells.
 
-    Adds ``is_header``, ``blank`` and ``cells``.  The per-resource header
-    position is one row per resource, so it is broadcast.
+    Adds ``is_header``, ``blank`` and ``cells``; lines already framed are
+    returned as they are.  The per-resource header position is one row per
+    resource (as many as there are exported tables, never more), so it is
+    broadcast.
     """
+    if all(c in lines.columns for c in FRAMED_COLUMNS):
+        return lines
     headers = lines.groupBy("resource").agg(F.min("line_no").alias("_header_no"))
     framed = lines.join(F.broadcast(headers), "resource")
     return framed.select(
@@ -113,6 +120,19 @@ def frame_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def materialize_framed(lines: DataFrame) -> DataFrame:
+    """Framed lines written once, partitioned by resource, and read back.
+
+    Every later check reads only the files of the resources it looks at.
+    """
+    from stowage.workspace import scratch_dir
+
+    spark = lines.sparkSession
+    path = scratch_dir(spark, "framed-lines")
+    frame_lines(lines).write.partitionBy("resource").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cell(i: int) -> Column:
     """Cell ``i`` (0-based) of the split line; a missing cell is empty text."""
     return F.when(F.size("cells") > i, F.element_at("cells", i + 1)).otherwise(F.lit(""))
@@ -321,10 +341,8 @@ def all_errors(lines: DataFrame, resources: list[Resource], fkeys: list[ForeignK
     yields its structure and cell errors together, then the key checks add a
     grouped pass for primary keys and an anti-join per foreign key.
     """
-    from stowage.workspace import checkpoint
-
     framed = _only(frame_lines(lines), resources)
-    kept = checkpoint(framed.filter(F.col("is_header") | ~F.col("blank")))
+    kept = framed.filter(F.col("is_header") | ~F.col("blank"))
     parts = []
     for r in resources:
         n = len(r.fields)
@@ -341,16 +359,17 @@ def all_errors(lines: DataFrame, resources: list[Resource], fkeys: list[ForeignK
         guarded = [F.when(data, e) for e in cells]
         mine = kept.filter(F.col("resource") == r.name)
         parts.append(_explode_errors(mine, F.array(structure, *guarded)))
-    parts.append(check_unique(kept.select("resource", "line_no", "line"), resources))
-    parts.append(check_foreign_keys(kept.select("resource", "line_no", "line"), resources, fkeys))
+    parts.append(check_unique(kept, resources))
+    parts.append(check_foreign_keys(kept, resources, fkeys))
     return _union(parts, lines.sparkSession)
 
 
 def validation_summary(lines: DataFrame, resources: list[Resource], fkeys: list[ForeignKey]) -> DataFrame:
     """Pass or fail per resource: data rows kept, error count, valid."""
     names = [r.name for r in resources]
-    counts = empty_row_counts(lines.filter(F.col("resource").isin(*names)))
-    errors = all_errors(lines, resources, fkeys).groupBy("resource").agg(
+    framed = materialize_framed(lines.filter(F.col("resource").isin(*names)))
+    counts = empty_row_counts(framed)
+    errors = all_errors(framed, resources, fkeys).groupBy("resource").agg(
         F.count(F.lit(1)).cast("bigint").alias("error_count"))
     spark = lines.sparkSession
     listed = spark.createDataFrame([(n,) for n in names], "resource string")
