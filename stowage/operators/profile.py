@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 
-def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def table_counts(tables: dict[str, DataFrame], listed=None, copied=()) -> DataFrame:
     """Exact rows per table and whether it takes part in copying and archiving.
 
-    An empty table is excluded.
+    An empty table is excluded.  When the user chose tables (``listed``), only
+    those are included, except that a table already copied completely
+    (``copied``) stays included even if no longer listed.
     """
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -17,7 +19,10 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("include", F.col("row_count") > 0)
+    chosen = F.lit(True)
+    if listed is not None:
+        chosen = F.col("table_name").isin(*listed, *copied) if (listed or copied) else F.lit(False)
+    return out.withColumn("include", (F.col("row_count") > 0) & chosen)
 
 
 def column_widths(tables: dict[str, DataFrame], threshold: int = 4000) -> DataFrame:

@@ -104,3 +104,19 @@ def test_package_reads_back_typed(spark, scratch):
     assert rows == [(1, "a b", 2.5, True), (2, None, None, None)]
     with pytest.raises(PackageError):
         read_package(spark, scratch + "/nothing")
+
+
+def test_descriptor_count_mismatch_fails_validation(spark, scratch):
+    tables, keys = _tables(spark)
+    _, desc = package.write_package({"parent": tables["parent"]}, keys, scratch, ["parent"])
+    desc["resources"][0]["count_of_rows"] = "4"
+    result = package.validate(spark, scratch, desc).collect()
+    assert [(r.resource, r.error_count, r.valid) for r in result] == [("parent", 1, False)]
+
+
+def test_table_counts_follow_the_chosen_tables(spark):
+    from stowage.operators.profile import table_counts
+
+    t = {"a": spark.range(2), "b": spark.range(0), "c": spark.range(1), "d": spark.range(3)}
+    got = {r.table_name: (r.row_count, r.include) for r in table_counts(t, listed={"a", "b"}, copied={"d"}).collect()}
+    assert got == {"a": (2, True), "b": (0, False), "c": (1, False), "d": (3, True)}
