@@ -120,3 +120,18 @@ def test_table_counts_follow_the_chosen_tables(spark):
     t = {"a": spark.range(2), "b": spark.range(0), "c": spark.range(1), "d": spark.range(3)}
     got = {r.table_name: (r.row_count, r.include) for r in table_counts(t, listed={"a", "b"}, copied={"d"}).collect()}
     assert got == {"a": (2, True), "b": (0, False), "c": (1, False), "d": (3, True)}
+
+
+def test_multipart_package_round_trips(spark, scratch):
+    from stowage.sources.package import read_package
+
+    tables, keys = _tables(spark)
+    tables = {"parent": tables["parent"].repartition(3), "child": tables["child"].repartition(2)}
+    results, desc = package.write_package(tables, keys, scratch, ["parent", "child"], multipart=True)
+    child = [r for r in desc["resources"] if r["name"] == "child"][0]
+    assert isinstance(child["path"], list) and child["path"][0].startswith("data/child/")
+    assert open(f"{scratch}/{child['path'][0]}", encoding="utf-8").read() == "cid\tpid\tnote\n"
+    got = {r.resource: (r.data_rows, r.error_count) for r in package.validate(spark, scratch, desc).collect()}
+    assert got == {"parent": (3, 0), "child": (5, 2)}
+    pkg = read_package(spark, scratch)
+    assert pkg.tables["child"].count() == 5
