@@ -20,6 +20,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stowage.operators.skew import lookup_join
+
 ERROR_SCHEMA = "resource string, line_no bigint, column string, error string, value string"
 
 _HOUR = "([01][0-9]|2[0-3])"
@@ -271,13 +273,14 @@ def _keyed(framed: DataFrame, resources: list[Resource], keys: dict[str, tuple[s
 def check_unique(lines: DataFrame, resources: list[Resource]) -> DataFrame:
     """Lines repeating a primary-key tuple already used on an earlier line.
 
-    The first line of each key is found with a partial aggregation, then the
-    lines are joined back on the key (adaptive execution splits a hot key).
+    The first line and the number of lines of each key come from one partial
+    aggregation; they are attached back to the lines by a join that
+    broadcasts the few heavily repeated keys and shuffles the rest.
     """
     keys = {r.name: r.primary_key for r in resources if r.primary_key}
     keyed = _keyed(_only(frame_lines(lines), resources), resources, keys)
-    first = keyed.groupBy("resource", "key").agg(F.min("line_no").alias("_first"))
-    repeats = keyed.join(first, ["resource", "key"]).filter(F.col("line_no") > F.col("_first"))
+    first = keyed.groupBy("resource", "key").agg(F.min("line_no").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeats = lookup_join(keyed, first, ["resource", "key"], "_n").filter(F.col("line_no") > F.col("_first"))
     col = F.lit(None).cast("string")
     for name, names in keys.items():
         col = F.when(F.col("resource") == name, F.lit(",".join(names))).otherwise(col)
@@ -297,8 +300,10 @@ def check_foreign_keys(lines: DataFrame, resources: list[Resource], fkeys: list[
         child = _keyed(framed.filter(F.col("resource") == fk.resource), [by_name[fk.resource]],
                        {fk.resource: fk.fields})
         parent = _keyed(framed.filter(F.col("resource") == ref), [by_name[ref]], {ref: fk.ref_fields}) \
-            .select("key").distinct()
-        orphans = child.join(parent, "key", "left_anti")
+            .select("key").distinct().withColumn("_found", F.lit(True))
+        # Resolve each distinct child key once, then flag the lines of keys without a parent.
+        per_key = child.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).join(parent, "key", "left")
+        orphans = lookup_join(child, per_key, ["key"], "_n").filter(F.col("_found").isNull())
         parts.append(orphans.select("resource", "line_no", F.lit(",".join(fk.fields)).alias("column"),
                                     F.lit("foreign-key").alias("error"), F.array_join("key", ",").alias("value")))
     if not parts:

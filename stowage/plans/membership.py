@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stowage.operators import membership as M
 from stowage.operators.rows import with_row_id
+from stowage.operators.skew import lookup_join
 from stowage.plans.membership_schema import ANALYSIS_TABLES
 from stowage.plans.outputs import replace_table, run_folder
 from stowage.sinks.xlsx import write_xlsx
@@ -92,10 +93,22 @@ def request_rows_frame(requests: DataFrame) -> DataFrame:
 
 
 def request_report_frame(requests: DataFrame, members: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Requests with tier and duplicate count.
+
+    Everything per e-mail is worked out once per distinct address (its number
+    of requests, and its tier from the two lists), then attached to the
+    request rows by a join that keeps a heavily repeated address balanced.
+    """
     rows = request_rows_frame(requests)
-    rows = M.duplicate_counts(rows, "email")
-    rows = M.membership_tier(rows, "email", members.select("email"), tickets.select("billettkjoeper_e_post"))
-    return rows.select("id", "first_name", "last_name", "email", "phone", "user_id", "active_member", "duplicates")
+    per_email = rows.filter(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_n"))
+    per_email = M.membership_tier(per_email, "email", members.select("email"),
+                                  tickets.select("billettkjoeper_e_post"))
+    per_email = per_email.withColumn("duplicates", F.when(F.col("_n") >= 2, F.col("_n")).otherwise(0).cast("int"))
+    joined = lookup_join(rows, per_email, ["email"], "_n")
+    return joined.select(
+        "id", "first_name", "last_name", "email", "phone", "user_id",
+        F.coalesce("active_member", F.lit(0)).cast("int").alias("active_member"),
+        F.coalesce("duplicates", F.lit(0)).cast("int").alias("duplicates"))
 
 
 # -------------------------------------------------------------------- jobs
@@ -162,16 +175,17 @@ def request_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def request_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each request, how many requests share exactly its e-mail address."""
     rows = request_rows_frame(read_table(spark, source_dir, "interesse"))
-    return M.duplicate_counts(rows, "email").select("id", "email", "duplicates")
+    per_email = rows.filter(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_n"))
+    joined = lookup_join(rows, per_email, ["email"], "_n")
+    return joined.select("id", "email", F.when(F.col("_n") >= 2, F.col("_n")).otherwise(0).cast("int")
+                         .alias("duplicates"))
 
 
 def membership_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each request marked 0, 1 (on the member list) or 2 (also a season-ticket buyer)."""
     t = read_tables(spark, source_dir, ["interesse", "aktive_medlemmer", "partoutkort"])
-    rows = request_rows_frame(t["interesse"])
-    tiered = M.membership_tier(rows, "email", t["aktive_medlemmer"].select("email"),
-                               t["partoutkort"].select("billettkjoeper_e_post"))
-    return tiered.select("id", "email", "active_member")
+    return request_report_frame(t["interesse"], t["aktive_medlemmer"], t["partoutkort"]).select(
+        "id", "email", "active_member")
 
 
 def request_report(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
