@@ -30,10 +30,20 @@ def spark_type(declared: str) -> str:
     return "string"
 
 
+def local_path(path: str) -> str:
+    """A plain file-system path for ``path``, which may be a ``file:`` URI."""
+    from urllib.parse import unquote, urlparse
+
+    if path.startswith("file:"):
+        return unquote(urlparse(path).path)
+    return path
+
+
 def _connect(path: str):
     import sqlite3
+    from urllib.parse import quote
 
-    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+    return sqlite3.connect(f"file:{quote(local_path(path))}?mode=ro", uri=True)
 
 
 def _quote(name: str) -> str:
