@@ -36,32 +36,36 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
                       child: str = "child", parent: str = "parent") -> DataFrame:
     """``(node, level)`` for every node; raises CycleError if parents never run out.
 
-    Self-edges and edges to nodes outside ``nodes`` are ignored.
+    Self-edges and edges to nodes outside ``nodes`` are ignored.  Each round
+    peels the nodes without remaining parents (one level), so the number of
+    rounds is the depth of the graph; every round's nodes are checkpointed
+    and only counts reach the driver.
     """
-    spark = nodes.sparkSession
     remaining = checkpoint(nodes.select(F.col(node).alias("node")).distinct())
     e = _edges(edges, child, parent)
     e = e.join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
     e = checkpoint(e.join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-    out = scratch_dir(spark, "levels")
+    left = remaining.count()
+    rounds: list[DataFrame] = []
     level = 0
-    wrote = False
-    while not remaining.isEmpty():
-        blocked = e.select(F.col("src").alias("node")).distinct()
-        ready = checkpoint(remaining.join(blocked, "node", "left_anti"))
-        if ready.isEmpty():
-            if wrote:
-                hadoop.delete(spark, out)
+    while left:
+        ready = checkpoint(remaining.join(e.select(F.col("src").alias("node")).distinct(), "node", "left_anti"))
+        peeled = ready.count()
+        if peeled == 0:
             stuck = [r.node for r in remaining.orderBy("node").limit(20).collect()]
             raise CycleError(f"dependency cycle among: {', '.join(map(str, stuck))}")
-        ready.select("node", F.lit(level).alias("level")).write.mode("append").parquet(out)
-        wrote = True
-        remaining = checkpoint(remaining.join(ready, "node", "left_anti"))
-        e = checkpoint(e.join(ready.withColumnRenamed("node", "dst"), "dst", "left_anti"))
+        rounds.append(ready.select("node", F.lit(level).alias("level")))
+        left -= peeled
+        if left:
+            remaining = checkpoint(remaining.join(ready, "node", "left_anti"))
+            e = checkpoint(e.join(ready.withColumnRenamed("node", "dst"), "dst", "left_anti"))
         level += 1
-    if not wrote:
-        return nodes.select(F.col(node).alias("node"), F.lit(0).alias("level")).limit(0)
-    return spark.read.parquet(out).withColumnRenamed("node", node)
+    if not rounds:
+        return nodes.select(F.col(node).alias("node"), F.lit(0).alias("level")).limit(0).withColumnRenamed("node", node)
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out.withColumnRenamed("node", node)
 
 
 def _trim(e: DataFrame) -> DataFrame:
