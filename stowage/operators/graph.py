@@ -151,39 +151,49 @@ def tree_levels(df: DataFrame, key: str, parent: str, is_root: Column) -> DataFr
     Rows whose parent is absent, that are their own parent, that lie on a loop,
     or that descend from such rows get a NULL level; no row is dropped.  Each
     round every unresolved row jumps to its pointer's pointer, so a chain of
-    depth d resolves in about log2(d) rounds.  The loop ends when a round
-    resolves nothing; whatever is left cannot reach a root.
+    depth d resolves in about log2(d) rounds.  Rows resolved in a round are
+    checkpointed once and never rewritten; only unresolved rows are carried
+    forward.  The loop ends when a round resolves nothing; whatever is left
+    cannot reach a root.
     """
-    state = df.select(
+    start = df.select(
         F.col(key).alias("id"), F.col(parent).alias("parent"),
         F.when(is_root, F.lit(None)).otherwise(F.col(parent)).alias("nxt"),
         F.lit(1).alias("acc"),
         F.when(is_root, F.lit(1)).alias("level"),
         is_root.alias("done"),
     )
-    state = checkpoint(state)
+    start = checkpoint(start)
+    done_parts = [start.filter("done")]
+    pending = start.filter(~F.col("done"))
     while True:
-        look = state.groupBy(F.col("id").alias("t_id")).agg(
+        known = done_parts[0]
+        for d in done_parts[1:]:
+            known = known.unionByName(d)
+        look = known.unionByName(pending).groupBy(F.col("id").alias("t_id")).agg(
             F.min(F.struct(F.col("done").alias("done"), F.col("level").alias("level"),
                            F.col("nxt").alias("nxt"), F.col("acc").alias("acc"))).alias("t")
         )
-        pending = state.filter(~F.col("done"))
         step = pending.join(look, pending["nxt"] == look["t_id"], "left")
         missing = F.col("t_id").isNull()
         target_done = F.col("t.done")
-        stepped = step.select(
+        stepped = checkpoint(step.select(
             "id", "parent",
             F.when(missing | target_done, F.lit(None)).otherwise(F.col("t.nxt")).alias("nxt"),
             F.when(missing | target_done, F.col("acc")).otherwise(F.col("acc") + F.col("t.acc")).alias("acc"),
             F.when(missing, F.lit(None)).when(target_done, F.col("t.level") + F.col("acc")).alias("level"),
             (missing | target_done).alias("done"),
-        )
-        state_next = checkpoint(state.filter("done").unionByName(stepped))
-        resolved = stepped.filter("done").count()
-        state = state_next
-        if resolved == 0:
+        ))
+        resolved = stepped.filter("done")
+        if resolved.isEmpty():
             break
-    return state.select(F.col("id").alias(key), F.col("parent").alias(parent), F.col("level").cast("int").alias("level"))
+        done_parts.append(resolved)
+        pending = stepped.filter(~F.col("done"))
+    out = done_parts[0]
+    for d in done_parts[1:]:
+        out = out.unionByName(d)
+    out = out.unionByName(pending.withColumn("level", F.lit(None).cast("int")))
+    return out.select(F.col("id").alias(key), F.col("parent").alias(parent), F.col("level").cast("int").alias("level"))
 
 
 def component_max(values: DataFrame, edges: DataFrame, node: str = "node", value: str = "value",
