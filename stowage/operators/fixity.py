@@ -44,11 +44,15 @@ def verify_fixity(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_manifest(fixity: DataFrame) -> DataFrame:
+def refreshed_manifest(baseline: DataFrame, fixity: DataFrame) -> DataFrame:
     """The manifest after a check: touched files take their new mtime; files
-    that changed, appeared or vanished keep the recorded state until they are
-    captured again."""
-    return fixity.filter(F.col("status").isin("unchanged", "touched")).select(*FILE_COLUMNS)
+    that changed or vanished keep their recorded state until they are captured
+    again, and new files are not added."""
+    touched = fixity.filter(F.col("status") == "touched").select("path", F.col("mtime").alias("_new_mtime"))
+    recorded = _one_per_path(baseline, "").select(
+        "path", F.col("size").alias("size_bytes"), "mtime", "sha256")
+    return recorded.join(touched, "path", "left").select(
+        "path", "size_bytes", F.coalesce("_new_mtime", "mtime").alias("mtime"), "sha256")
 
 
 def status_counts(fixity: DataFrame, depth: int = 1) -> DataFrame:

@@ -20,7 +20,7 @@ def verify_fixity(spark: SparkSession, source_dir: str, manifest_out: str | None
     baseline, current = _listings(spark, source_dir)
     checked = replace_table(fixity.verify_fixity(baseline, current),
                             job_dir(spark, "verify_fixity", source_dir) + "/status")
-    replace_table(fixity.refreshed_manifest(checked),
+    replace_table(fixity.refreshed_manifest(baseline, checked),
                   manifest_out or job_dir(spark, "verify_fixity", source_dir) + "/manifest")
     return checked.select("path", "status", "mtime", "sha256")
 

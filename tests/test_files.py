@@ -102,3 +102,18 @@ def test_tree_check_reads_only_changed_files(spark, scratch):
     recorded = {r.path: r.sha256 for r in manifest.collect()}
     assert checked["a/one.txt"][0] == "touched" and checked["top.txt"][0] == "modified"
     assert checked["a/.hidden"] == ("unchanged", recorded["a/.hidden"])
+
+
+def test_refreshed_manifest_keeps_recorded_state(spark):
+    import datetime as dt
+
+    from stowage.operators.fixity import refreshed_manifest
+
+    t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    base = spark.createDataFrame([("same", 1, t0, "a"), ("touch", 1, t0, "b"), ("edit", 1, t0, "c"),
+                                  ("gone", 1, t0, "d")], "path string, size_bytes long, mtime timestamp_ntz, sha256 string")
+    cur = spark.createDataFrame([("same", 1, t0, "a"), ("touch", 1, t1, "b"), ("edit", 2, t1, "z"),
+                                 ("new", 1, t1, "n")], "path string, size_bytes long, mtime timestamp_ntz, sha256 string")
+    fixity = verify_fixity(base, cur)
+    got = {r.path: (r.mtime, r.sha256) for r in refreshed_manifest(base, fixity).collect()}
+    assert got == {"same": (t0, "a"), "touch": (t1, "b"), "edit": (t0, "c"), "gone": (t0, "d")}
