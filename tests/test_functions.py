@@ -94,3 +94,31 @@ def test_coerce_values_by_kind(spark):
     assert out[0].p == dt.datetime(2020, 12, 31)
     assert (out[1].i, out[1].f, out[1].b, out[1].t, out[1].p) == (None, None, False, None, None)
     assert out[1].d == dt.datetime(2001, 2, 3, 4, 5, 6)
+
+
+def test_dataframe_forms_of_the_cleaning_functions(spark):
+    from stowage.functions.numbers import format_number_columns
+    from stowage.functions.text import flatten_columns, strip_nul_columns
+    from stowage.sinks.tsv import drop_empty_rows
+
+    df = spark.createDataFrame([(1, "a\x00\r\nb", 2.50, "keep\t"), (2, None, None, None), (3, "", None, " ")],
+                               "id long, t string, x double, u string")
+    assert strip_nul_columns(df, ["t"]).first().t == "a\r\nb"
+    flat = flatten_columns(df).first()
+    assert (flat.t, flat.u) == ("a  b", "keep ")
+    assert flatten_columns(df, replacements={"\t": " ", "\r\n": ""}).first().t == "a\x00b"
+    assert format_number_columns(df).first().x == "2.5"
+    kept, dropped = drop_empty_rows(df.drop("id"))
+    assert dropped == 1 and kept.count() == 2
+
+
+def test_scalar_queries(spark):
+    from stowage.sinks.target import write_table
+    from stowage.sources.jdbc import read_first_row, read_scalar
+
+    url = "jdbc:derby:memory:scalars;create=true"
+    write_table(spark.createDataFrame([(1, 5), (2, None)], "id long, v long"), url, "vals")
+    assert read_scalar(spark, url, 'SELECT "v" FROM vals WHERE "id" = 2', as_int=True) == 0
+    assert read_scalar(spark, url, 'SELECT "v" FROM vals WHERE "id" = 1') == 5
+    assert read_scalar(spark, url, 'SELECT "v" FROM vals WHERE "id" = 3') is None
+    assert read_first_row(spark, url, 'SELECT "id", "v" FROM vals WHERE "id" = 1') == {"id": 1, "v": 5}

@@ -135,3 +135,12 @@ def test_multipart_package_round_trips(spark, scratch):
     assert got == {"parent": (3, 0), "child": (5, 2)}
     pkg = read_package(spark, scratch)
     assert pkg.tables["child"].count() == 5
+
+
+def test_validate_a_package_on_disk(spark, scratch):
+    tables, keys = _tables(spark)
+    package.write_package(tables, keys, scratch, ["parent", "child"])
+    got = {r.resource: r.valid for r in package.validate_package(spark, scratch).collect()}
+    assert got == {"parent": True, "child": False}
+    with pytest.raises(FileNotFoundError):
+        package.validate_package(spark, scratch + "/none")
