@@ -63,7 +63,7 @@ def coerce_values(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ results stated in SQL
 # The same results in plain SQL over the staged tables, used by the tests.
 
 FORMAT_DATETIME_SQL = """

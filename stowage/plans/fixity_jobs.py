@@ -31,7 +31,7 @@ def capture_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return fixity.status_counts(fixity.verify_fixity(baseline, current))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ results stated in SQL
 # The same results in plain SQL over the staged listings, used by the tests.
 
 _FIXITY_SQL = """

@@ -216,7 +216,7 @@ def eligible_members_report(spark: SparkSession, source_dir: str, out: str | Non
     return table
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ results stated in SQL
 # The same results stated in plain SQL over the staged tables (one view per
 # table), used by the tests to check the jobs above.  Where the analysis
 # leaves a choice open (which of several stored names a user shows), the SQL

@@ -26,7 +26,7 @@ def hierarchy_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.tree_levels(posts, "id", "post_parent", root)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ results stated in SQL
 # The same results in plain SQL over the staged tables, used by the tests.
 
 TABLE_COUNTS_SQL = " UNION ALL ".join(

@@ -29,7 +29,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_refs(tables, KEY_SPECS)
 
 
-# Reference SQL for the reports, used by the tests.
+# The reports stated in plain SQL, used by the tests.
 ARCHIVE_READINESS_SQL = """
 SELECT 'wp_users' AS table_name, count(*) AS row_count, count(*) - count(DISTINCT id) AS surplus_key_rows,
        CAST(0 AS BIGINT) AS orphan_rows FROM wp_users

@@ -25,7 +25,7 @@ def activity_years_stream(spark: SparkSession, source_dir: str, out: str | None
     return activity.current(spark, root)
 
 
-# Reference SQL for the final result, used by the tests.
+# The final result stated in plain SQL, used by the tests.
 ACTIVITY_YEARS_STREAM_SQL = """
 SELECT t.user_id, CAST(year(t.created_at) AS INTEGER) AS year, min(t.created_at) AS first_paid
 FROM wp_mepr_transactions t

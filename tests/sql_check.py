@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over a folder of staged tables and compare."""
+"""Run the SQL statement of a result with DuckDB over a folder of staged tables and compare."""
 
 from __future__ import annotations
 
