@@ -23,3 +23,26 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, executor_cores: int, target_partition_bytes: int = TARGET_PARTITION_BYTES
+                   ) -> dict[str, str]:
+    """Spark settings sized for jobs reading ``input_bytes`` on ``executor_cores`` cores in total.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (at least two per core) and adaptive execution merges small ones
+    and splits skewed ones; scans read splits of the same size.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -122,3 +122,13 @@ def test_scalar_queries(spark):
     assert read_scalar(spark, url, 'SELECT "v" FROM vals WHERE "id" = 1') == 5
     assert read_scalar(spark, url, 'SELECT "v" FROM vals WHERE "id" = 3') is None
     assert read_first_row(spark, url, 'SELECT "id", "v" FROM vals WHERE "id" = 1') == {"id": 1, "v": 5}
+
+
+def test_scale_settings_grow_with_the_input():
+    from stowage.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, 8)
+    big = scale_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
