@@ -144,3 +144,13 @@ def test_validate_a_package_on_disk(spark, scratch):
     assert got == {"parent": True, "child": False}
     with pytest.raises(FileNotFoundError):
         package.validate_package(spark, scratch + "/none")
+
+
+def test_decimals_keep_precision_and_scale(spark, scratch):
+    from decimal import Decimal
+
+    df = spark.createDataFrame([(1, Decimal("12.340"))], "id long, amount decimal(10,3)")
+    _, desc = package.write_package({"t": df}, {"t": KeySpec(("id",))}, scratch, ["t"])
+    field = desc["resources"][0]["schema"]["fields"][1]
+    assert (field["type"], field["precision"], field["scale"]) == ("number", 10, 3)
+    assert open(f"{scratch}/data/t.tsv", encoding="utf-8").read().split("\n")[1] == "1\t12.34"
