@@ -46,6 +46,17 @@ def run(spark: SparkSession, payments_path: str, schema: T.StructType, users: Da
 
     Progress is kept in ``<root>/checkpoint``; a stopped run resumes from it.
     """
+    start(spark, payments_path, schema, users, root, max_files_per_trigger).awaitTermination()
+
+
+def start(spark: SparkSession, payments_path: str, schema: T.StructType, users: DataFrame, root: str,
+          max_files_per_trigger: int | None = None, processing_time: str | None = None):
+    """Start the stream and return the running query.
+
+    Without ``processing_time`` it processes what has arrived and stops; with
+    it (for example ``"1 minute"``) it keeps running, one micro-batch per
+    interval, until stopped.  Either way it resumes from ``<root>/checkpoint``.
+    """
     root = root.rstrip("/")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -55,13 +66,9 @@ def run(spark: SparkSession, payments_path: str, schema: T.StructType, users: Da
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         yearly_first_paid(batch, users).write.mode("overwrite").parquet(_batch_dir(root, batch_id))
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint")
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _latest_compaction(spark: SparkSession, root: str) -> int | None:

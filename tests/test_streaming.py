@@ -69,3 +69,19 @@ def test_compaction_keeps_the_result(spark, scratch):
     assert _result(activity.current(spark, out)) == EXPECTED
     assert activity.compact(spark, out) == 3
     assert _result(activity.current(spark, out)) == EXPECTED
+
+
+def test_continuous_trigger_resumes_from_the_same_progress(spark, scratch):
+    users = spark.createDataFrame([(1,), (2,)], "id long")
+    _write_files(spark, f"{scratch}/in", FILES[:2])
+    schema = spark.read.parquet(f"{scratch}/in/part0").schema
+    out = f"{scratch}/out"
+    query = activity.start(spark, f"{scratch}/in/*", schema, users, out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    for i, rows in enumerate(FILES[2:], start=2):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part{i}")
+    activity.run(spark, f"{scratch}/in/*", schema, users, out)
+    assert _result(activity.current(spark, out)) == EXPECTED
