@@ -190,10 +190,17 @@ def verify_tars(spark: SparkSession, tars: DataFrame) -> DataFrame:
         check, TAR_SCHEMA + ", intact boolean")
 
 
-def pack_files(spark: SparkSession, root: str, out: str, shards: int = 8,
-               manifest: DataFrame | None = None) -> DataFrame:
+TAR_TARGET_BYTES = 1 << 30
+
+
+def pack_files(spark: SparkSession, root: str, out: str, shards: int | None = None,
+               manifest: DataFrame | None = None, target_bytes: int = TAR_TARGET_BYTES) -> DataFrame:
     """Capture the files under ``root`` as tar shards under ``out``; returns the tar manifest.
 
+    Without ``shards``, there is one shard per ``target_bytes`` of files, so
+    each tar (and each task writing one) stays about that size however large
+    the tree.
+
     The last capture is reused when its recorded file manifest equals the
     current one (path, size and digest) and each of its tars is intact.
     Otherwise the files go to a new capture folder; earlier captures are
@@ -214,6 +221,9 @@ def pack_files(spark: SparkSession, root: str, out: str, shards: int = 8,
     capture = f"{out}/capture-{uuid.uuid4().hex[:12]}"
     manifest.write.parquet(f"{capture}/_files")
     files = spark.read.parquet(f"{capture}/_files")
+    if shards is None:
+        total = files.agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).first()[0]
+        shards = max(1, -(-int(total) // target_bytes))
     _write_tars(files, root, capture, shards).write.parquet(f"{capture}/_tars")
     hadoop.write_text(spark, last, json.dumps({"capture": capture}))
     return spark.read.parquet(f"{capture}/_tars")

@@ -144,7 +144,8 @@ def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = N
 
     * ``order_by``: rows are range-partitioned and sorted, so the workbooks in
       name order hold all rows in that order.
-    * ``by``: one workbook (or more, at the row limit) per value of ``by``.
+    * ``by``: workbooks per value of ``by`` (more than one at the row limit,
+      or when a large group is spread over several tasks).
     * ``exclude``: columns used for the layout but not written.
     Each workbook holds at most ``rows_per_sheet - 1`` data rows.
     """
@@ -154,7 +155,10 @@ def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = N
     keep = [i for i, c in enumerate(df.columns) if c not in exclude]
     limit = rows_per_sheet - 1
     if by is not None:
-        laid = df.repartition(n, F.col(by)).sortWithinPartitions(F.col(by), *(order_by or []))
+        # Range partitioning on (group, order) lets a very large group span several tasks,
+        # each writing its own workbooks for that group.
+        cols = [F.col(by)] + [F.col(c) if isinstance(c, str) else c for c in (order_by or [])]
+        laid = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     elif order_by:
         cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
         laid = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
