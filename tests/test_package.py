@@ -154,3 +154,19 @@ def test_decimals_keep_precision_and_scale(spark, scratch):
     field = desc["resources"][0]["schema"]["fields"][1]
     assert (field["type"], field["precision"], field["scale"]) == ("number", 10, 3)
     assert open(f"{scratch}/data/t.tsv", encoding="utf-8").read().split("\n")[1] == "1\t12.34"
+
+
+def test_lines_are_numbered_in_file_order_across_many_splits(spark, scratch):
+    from stowage.sources.tsv import read_tsv_lines
+
+    path = f"{scratch}/big.tsv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("".join(f"line {i}\tæ\n" for i in range(20000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_tsv_lines(spark, [path], "r")
+        rows = sorted((r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(i + 1, f"line {i}\tæ") for i in range(20000)]
