@@ -16,11 +16,6 @@ def filesystem(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
-def ensure_dir(path: str) -> None:
-    fs, p = filesystem(path)
-    fs.create_dir(p, recursive=True)
-
-
 class AtomicFile:
     """A file that appears under its final name only once fully written.
 

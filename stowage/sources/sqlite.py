@@ -134,3 +134,8 @@ def sqlite_tables(path: str) -> list[str]:
         return [r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name")]
     finally:
         con.close()
+
+
+def read_sqlite_tables(spark: SparkSession, path: str, partitions: int = 8) -> dict[str, DataFrame]:
+    """Every table of the SQLite file at ``path``, by name."""
+    return {t: read_sqlite(spark, path, t, partitions) for t in sqlite_tables(path)}

@@ -98,3 +98,16 @@ def test_sqlite_is_read_in_rowid_slices(spark, scratch):
     assert df.rdd.getNumPartitions() == 7
     rows = sorted(tuple(r) for r in df.collect())
     assert len(rows) == 100 and rows[0] == (1, "n1", 0.5, bytearray(b"\x01")) and rows[4][1] is None
+
+
+def test_every_sqlite_table_is_read(spark, scratch):
+    path = scratch + "/many.sqlite"
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE a (x INTEGER)")
+    con.execute("CREATE TABLE b (y TEXT)")
+    con.executemany("INSERT INTO a VALUES (?)", [(1,), (2,)])
+    con.commit()
+    con.close()
+    tables = sqlite.read_sqlite_tables(spark, path, partitions=2)
+    assert sorted(tables) == ["a", "b"]
+    assert tables["a"].count() == 2 and tables["b"].count() == 0
