@@ -73,10 +73,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
     anchors = stored(
         spots.join(places, "hash").select("a", "b", "item_row", "size", F.greatest(
             F.col("position") - F.col("at"), F.lit(0)).alias("start")).distinct(), "anchors")
-    # The texts that have anchors are read once more, for the other shingles of their windows.
+    # The texts that have anchors are read once more, for the other shingles of their windows.  How many
+    # there are grows with the corpus, so both sides are shuffled at every size.
     found = anchors.groupBy("a", "b").agg(F.collect_list(F.struct("item_row", "size", "start")).alias("windows"))
     windows = stored(
-        texts.join(found, ["a", "b"]).dropDuplicates(["a", "b"])
+        texts.join(found.hint("merge"), ["a", "b"]).dropDuplicates(["a", "b"])
         .select("a", "b", shingle_hashes(F.col("text")).alias("all"), "windows")
         .select("a", "b", "all", F.explode("windows").alias("w"))
         .select("a", "b", "w.item_row", "w.start", F.slice("all", F.col("w.start") + 1, F.col("w.size")).alias("hashes")),
