@@ -104,4 +104,4 @@ def drop_leaked(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     """``docs`` without the documents that :func:`find_leaks` names; documents with a null key stay."""
     mark = free_name(docs, "_leaked")
     leaked = find_leaks(docs, items, key=key, text=text, **settings).select(F.col(key).alias(mark)).distinct()
-    return docs.join(leaked, F.col(key) == F.col(mark), "left_anti")
+    return docs.join(leaked.hint("merge"), F.col(key) == F.col(mark), "left_anti")

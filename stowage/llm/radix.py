@@ -66,7 +66,7 @@ def drop_equal_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                                             (F.col("keep_id").eqNullSafe(F.col(key))).alias("_repeat"))
     marked = docs.withColumn(sha, F.sha2(normalized(F.col(text)), 256))
     same = F.col(key).eqNullSafe(F.col(other)) & (F.col(sha) == F.col(other_sha))
-    kept = marked.join(gone.filter("not _repeat"), same, "left_anti")
+    kept = marked.join(gone.filter("not _repeat").hint("merge"), same, "left_anti")
     repeats = gone.filter("_repeat").select(other, other_sha).distinct()
     if repeats.isEmpty():
         return kept.drop(sha)

@@ -98,4 +98,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = near_duplicates(docs, shingle_words, max_distance, key, text)
     mark = free_name(docs, "_near_key")
     gone = groups.filter(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(mark)).distinct()
-    return docs.join(gone, F.col(key).eqNullSafe(F.col(mark)), "left_anti")
+    return docs.join(gone.hint("merge"), F.col(key).eqNullSafe(F.col(mark)), "left_anti")
