@@ -24,7 +24,8 @@ def equal_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     others are split by the next bytes, in digits that grow eightfold, until a
     group holds one document or its texts have ended.  Counts are aggregated before they are
     shuffled, and documents only move to be joined with them, so a group of
-    very many copies is spread over tasks.
+    very many copies is spread over tasks: counts are stored first, which lets Spark split
+    the join's skewed partitions.
 
     The row with the smallest key stays; null is the largest.  Of rows that
     repeat both key and text, one stays.  The digest is part of the result and
@@ -36,8 +37,8 @@ def equal_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     width, done = FIRST_DIGIT, []
     while True:
         digit = F.substring("rest", 1, width)
-        groups = open_rows.groupBy("lead", digit.alias("digit")).agg(
-            F.count("*").alias("size"), F.min("row").alias("first"))
+        groups = stored(open_rows.groupBy("lead", digit.alias("digit")).agg(
+            F.count("*").alias("size"), F.min("row").alias("first")), "radix-groups")
         split = open_rows.withColumn("digit", digit).alias("r").join(
             groups.alias("g"), F.col("r.lead").eqNullSafe(F.col("g.lead")) & (F.col("r.digit") == F.col("g.digit")))
         ended = (F.col("size") == 1) | (F.octet_length("rest") < width)
