@@ -56,8 +56,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, text: str = "text",
         .filter(F.trim("line") != "").select("text", "site", _line_key(F.col("line")).alias("line")), "lines")
     widespread = widespread_lines(lines.select("line", "site"), min_sites)
     # Copies of a text lose the same lines, so what goes is found once per distinct text.
-    by_text = (lines.select("text", "line").join(widespread, "line", "left_semi")
-               .groupBy("text").agg(F.collect_set("line").alias(gone)).withColumnRenamed("text", key))
+    by_text = stored(lines.select("text", "line").join(widespread, "line", "left_semi")
+                     .groupBy("text").agg(F.collect_set("line").alias(gone)).withColumnRenamed("text", key), "lines-by-text")
     # The texts that lose lines grow with the corpus: both sides are shuffled at every size.
     marked = docs.drop("lines_removed").withColumn(key, _text_key(F.col(text))).join(by_text.hint("merge"), key, "left")
     kept = F.filter(split(F.col(text)), lambda x: ~F.array_contains(F.col(gone), _line_key(x)))
