@@ -75,7 +75,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
             F.col("position") - F.col("at"), F.lit(0)).alias("start")).distinct(), "anchors")
     # The texts that have anchors are read once more, for the other shingles of their windows.  How many
     # there are grows with the corpus, so both sides are shuffled at every size.
-    found = anchors.groupBy("a", "b").agg(F.collect_list(F.struct("item_row", "size", "start")).alias("windows"))
+    found = stored(anchors.groupBy("a", "b").agg(
+        F.collect_list(F.struct("item_row", "size", "start")).alias("windows")), "anchored-texts")
     windows = stored(
         texts.join(found.hint("merge"), ["a", "b"]).dropDuplicates(["a", "b"])
         .select("a", "b", shingle_hashes(F.col("text")).alias("all"), "windows")
