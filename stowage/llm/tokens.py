@@ -26,7 +26,7 @@ SPACED_WORDS = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Pieces for tokenizers that drop white space.
 WORDS = "[^ \n]+"
 
-_BLOCK_CHARS = 500_000
+_BLOCK_CHARS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ class PieceEncoder:
 
     def _ids(self, texts: list[list[str]], end: bytes | None = None) -> Iterator[bytes]:
         known = self.known
-        fresh = [p for p in set().union(*texts) if p not in known]
+        fresh = list(set().union(*texts).difference(known))
         encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
         known.update(zip(fresh, (array("I", e.ids).tobytes() for e in encoded)))
         end = self.end if end is None else end
