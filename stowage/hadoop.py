@@ -3,6 +3,8 @@ storage Spark can read (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The encoded address of a file, with one slash after the scheme."""
+    fs, jpath = _fs(spark, path)
+    return re.sub("^([^:/]+):/+", r"\1:/", fs.makeQualified(jpath).toUri().toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

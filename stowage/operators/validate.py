@@ -16,6 +16,7 @@ Every check returns ``(resource, line_no, column, error, value)``.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -395,3 +396,15 @@ def parse_resource(lines: DataFrame, resource: Resource) -> DataFrame:
     data = framed.filter(~F.col("is_header") & ~F.col("blank"))
     cols = [typed_value(cell(i), f.type).alias(f.name) for i, f in enumerate(resource.fields)]
     return data.select("line_no", *cols)
+
+
+def fingerprints(lines: DataFrame, resources: list[Resource], fkeys: list[ForeignKey]) -> dict[str, str]:
+    """Per resource, a text that changes with its lines, its parents' lines or its rules."""
+    own = {r.resource: f"{r.n}:{r.h}" for r in lines.groupBy("resource").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h")).collect()}
+    out = {}
+    for r in resources:
+        keys = [k for k in fkeys if k.resource == r.name]
+        parts = [own.get(r.name), *(own.get(k.ref_resource or r.name) for k in keys), r, keys]
+        out[r.name] = hashlib.sha256(repr(parts).encode("utf-8")).hexdigest()
+    return out

@@ -1,9 +1,8 @@
-"""Workbooks (Office Open XML) written by executors, one per partition or group.
+"""Workbooks (Office Open XML) written by executors, one per result or group.
 
-Rows are laid out by Spark (range-partitioned and sorted when an order is
-given, so the workbooks in name order hold the rows in order); each task
-streams its rows into a workbook with inline strings, starting a new workbook
-at the sheet row limit.  The result is a manifest DataFrame of the files.
+Rows are numbered in order, and each block of rows that fits a sheet goes to
+one task, which streams it into a workbook with inline strings.  The result is a
+manifest DataFrame of the files.
 """
 
 from __future__ import annotations
@@ -12,8 +11,9 @@ import datetime as dt
 import re
 import zipfile
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from stowage.operators.rows import with_row_id
 from stowage.sinks.files import AtomicFile
 
 SHEET_ROW_LIMIT = 1_048_576  # rows per sheet, header included
@@ -142,87 +142,44 @@ def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = N
                exclude: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as workbooks under ``path`` and return their manifest.
 
-    * ``order_by``: rows are range-partitioned and sorted, so the workbooks in
-      name order hold all rows in that order.
-    * ``by``: workbooks per value of ``by`` (more than one at the row limit,
-      or when a large group is spread over several tasks).
-    * ``exclude``: columns used for the layout but not written.
-    Each workbook holds at most ``rows_per_sheet - 1`` data rows.
+    One workbook holds the whole result, or with ``by`` one holds each group;
+    only more than ``rows_per_sheet - 1`` rows are split, into workbooks whose name
+    order is the row order.  ``order_by`` sorts the rows, and ``exclude`` names columns
+    that are used for the layout but not written.  Workbooks are numbered; the
+    manifest tells which group each belongs to.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit, base = rows_per_sheet - 1, path.rstrip("/")
     columns = [c for c in df.columns if c not in exclude]
-    keep = [i for i, c in enumerate(df.columns) if c not in exclude]
-    limit = rows_per_sheet - 1
-    if by is not None:
-        # Range partitioning on (group, order) lets a very large group span several tasks,
-        # each writing its own workbooks for that group.
-        cols = [F.col(by)] + [F.col(c) if isinstance(c, str) else c for c in (order_by or [])]
-        laid = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    elif order_by:
-        cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-        laid = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    else:
-        laid = df
-    by_index = df.columns.index(by) if by is not None else None
-    base = path.rstrip("/")
+    order = ([F.col(by)] if by is not None else []) + [F.col(c) if isinstance(c, str) else c for c in order_by or []]
+    if not order:
+        df, order = df.withColumn("_read", F.monotonically_increasing_id()), [F.col("_read")]
+    rows = with_row_id(df, order, "_row", partitions)
+    group = F.col(by).cast("string") if by is not None else F.lit(None).cast("string")
+    rows = rows.withColumn("_group", group)
+    groups = rows.groupBy("_group").agg(F.min("_row").alias("_first"))
+    groups = groups.select(F.col("_group").alias("_value"), "_first", F.row_number().over(Window.orderBy("_first")).alias("_number"))
+    laid = rows.join(groups, F.col("_group").eqNullSafe(F.col("_value"))).withColumn(
+        "_book", F.floor((F.col("_row") - F.col("_first")) / limit).cast("int"))
+    tasks = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = (laid.repartition(tasks, "_number", "_book").sortWithinPartitions("_number", "_book", "_row")
+            .select("_number", "_book", "_group", *(F.col(f"`{c}`") for c in columns)))
 
     def write_partition(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        out = []
-        state = {"group": None, "chunk": 0, "writer": None}
-
-        def close():
-            w = state["writer"]
-            if w is not None:
-                g = state["group"]
-                out.append((w.name, None if g is None else str(g), part, state["chunk"], w.close()))
-                state["writer"] = None
-                state["chunk"] += 1
+        import pyarrow as pa
 
+        out, writer, at = [], None, None
         for batch in batches:
-            for values in batch.itertuples(index=False, name=None):
-                values = tuple(_value(v) for v in values)
-                if by_index is not None and values[by_index] != state["group"]:
-                    close()
-                    state["group"], state["chunk"] = values[by_index], 0
-                if state["writer"] is None:
-                    tag = "" if by_index is None else f"-{_safe(state['group'])}"
-                    name = f"{base}/part-{part:05d}{tag}-{state['chunk']:03d}.xlsx"
-                    state["writer"] = WorkbookWriter(name, columns)
-                    state["writer"].name = name
-                state["writer"].add(tuple(values[i] for i in keep))
-                if state["writer"].rows >= limit:
-                    close()
-        close()
-        if out:
-            yield pd.DataFrame(out, columns=["path", "group_value", "part", "chunk", "rows"])
-
-    return laid.mapInPandas(write_partition, MANIFEST_SCHEMA)
-
-
-def _safe(value) -> str:
-    return re.sub(r"[^0-9A-Za-z_.-]+", "_", str(value))[:60] or "_"
-
-
-def _value(v):
-    """A pandas cell as a plain Python value, missing values as None."""
-    import numpy as np
-    import pandas as pd
-
-    if v is None:
-        return None
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    if isinstance(v, (float, np.floating)):
-        return None if np.isnan(v) else float(v)
-    if isinstance(v, pd.Timestamp):
-        return None if pd.isna(v) else v.to_pydatetime()
-    if v is pd.NaT or v is pd.NA:
-        return None
-    return v
+            for number, book, value, *cells in zip(*(c.to_pylist() for c in batch.columns)):
+                if (number, book, value) != at:
+                    if writer:
+                        out.append((name, at[2], at[0], at[1], writer.close()))
+                    at, name = (number, book, value), f"{base}/book-{number:05d}-{book:03d}.xlsx"
+                    writer = WorkbookWriter(name, columns)
+                writer.add([None if isinstance(v, float) and v != v else v for v in cells])
+        if writer:
+            out.append((name, at[2], at[0], at[1], writer.close()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int64()))],
+                names=["path", "group_value", "part", "chunk", "rows"])
+
+    return laid.mapInArrow(write_partition, MANIFEST_SCHEMA)

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage import hadoop
 
 
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
 def _starts_with_array(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop._fs(spark, path)
     stream = fs.open(jpath)
@@ -22,7 +25,7 @@ def _starts_with_array(spark: SparkSession, path: str) -> bool:
             if b < 0:
                 return False
             ch = chr(b)
-            if not ch.isspace() and ch != "﻿":
+            if not ch.isspace() and b not in _BYTE_ORDER_MARK:
                 return ch == "["
     finally:
         stream.close()
@@ -41,8 +44,11 @@ def read_json(spark: SparkSession, path: str, multiline: bool | None = None) ->
         files = [path]
     else:
         files = [f for f in hadoop.list_files(spark, path) if f.lower().endswith((".json", ".jsonl"))]
+    stems = [posixpath.basename(f).rsplit(".", 1)[0] for f in files]
     tables = {}
     for f in files:
-        stem = posixpath.basename(f).rsplit(".", 1)[0]
-        tables[stem] = read_json_file(spark, f, multiline)
+        name = posixpath.basename(f)
+        stem = name.rsplit(".", 1)[0]
+        # Two files of one stem keep their extensions, so that neither hides the other.
+        tables[name if stems.count(stem) > 1 else stem] = read_json_file(spark, f, multiline)
     return tables
