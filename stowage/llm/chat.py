@@ -44,9 +44,11 @@ def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         jumps.append(state.filter("above is not null").select("tree", "id", "above"))
         upper = state.select("tree", F.col("id").alias("above"), F.col("above").alias("next"), F.col("depth").alias("more"),
                              F.col("total").alias("rest"))
-        state = stored(state.join(upper, ["tree", "above"], "left").select(
-            "tree", "id", F.col("next").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")), "replies")
+        # Messages that have reached their root are looked up, but not joined again.
+        moved = state.filter("above is not null").join(upper, ["tree", "above"]).select(
+            "tree", "id", F.col("next").alias("above"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("rest")).alias("total"))
+        state = stored(state.filter("above is null").unionByName(moved), "replies")
     return jumps, state.filter("above is null").select("tree", "id", "depth", "total")
 
 
