@@ -55,7 +55,8 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         self.tokenizer = Tokenizer.from_file(spec.path)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
-        self.pieces = re.compile(spec.pieces).findall
+        # Splitting gives the same words several times faster than the pattern; empty ones have no ids.
+        self.pieces = (lambda text: text.replace("\n", " ").split(" ")) if spec.pieces == WORDS else re.compile(spec.pieces).findall
         self.known: dict[str, bytes] = {}
         self.most = spec.cached_pieces
         self.end = b"" if spec.end_id is None else array("I", [spec.end_id]).tobytes()
