@@ -29,6 +29,8 @@ _CONTENT_TYPES = (
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
     '<Override PartName="/xl/worksheets/sheet1.xml" '
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+    '<Override PartName="/xl/styles.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
     "</Types>"
 )
 _ROOT_RELS = (
@@ -49,8 +51,22 @@ _WORKBOOK_RELS = (
     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
     '<Relationship Id="rId1" '
     'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-    'Target="worksheets/sheet1.xml"/></Relationships>'
+    'Target="worksheets/sheet1.xml"/>'
+    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" '
+    'Target="styles.xml"/></Relationships>'
 )
+#: Style 1 shows a number as date and time, style 2 as a date.
+_STYLES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+    '<numFmts count="2"><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm:ss"/>'
+    '<numFmt numFmtId="165" formatCode="yyyy\\-mm\\-dd"/></numFmts>'
+    '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
+    '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf numFmtId="0"/>'
+    '<xf numFmtId="164" applyNumberFormat="1"/><xf numFmtId="165" applyNumberFormat="1"/></cellXfs></styleSheet>'
+)
+#: Sheets count days from here; earlier dates than March 1900 are written as text, since programs disagree on them.
+_DAY_ZERO, _FIRST_SAFE_DAY = dt.datetime(1899, 12, 30), 61
 _SHEET_HEAD = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
     '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
@@ -84,10 +100,13 @@ def _cell(ref: str, value) -> str:
         if value != value or value in (float("inf"), float("-inf")):
             return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
         return f'<c r="{ref}"><v>{repr(value)}</v></c>'
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    elif isinstance(value, dt.date):
-        value = value.isoformat()
+    if isinstance(value, dt.date):
+        timed = isinstance(value, dt.datetime)
+        at = value.replace(tzinfo=None, microsecond=0) if timed else dt.datetime.combine(value, dt.time())
+        days = (at - _DAY_ZERO) / dt.timedelta(days=1)
+        if days >= _FIRST_SAFE_DAY:
+            return f'<c r="{ref}" s="{1 if timed else 2}"><v>{days!r}</v></c>'
+        value = at.isoformat(" ") if timed else value.isoformat()
     text = _escape(str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
@@ -110,6 +129,7 @@ class WorkbookWriter:
         self._zip.writestr("_rels/.rels", _ROOT_RELS)
         self._zip.writestr("xl/workbook.xml", _WORKBOOK.format(name=_escape(sheet)[:31]))
         self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        self._zip.writestr("xl/styles.xml", _STYLES)
         self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
         self._sheet.write(_SHEET_HEAD.encode("utf-8"))
         self._sheet.write(_row(1, columns, self.letters).encode("utf-8"))

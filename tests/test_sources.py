@@ -1,5 +1,6 @@
 """Readers on small files built here: JSON, workbooks, OpenDocument, folders, SQLite."""
 
+import datetime as dt
 import json
 import os
 import sqlite3
@@ -23,9 +24,9 @@ def test_json_lines_and_arrays_are_one_table_per_file(spark, scratch):
 
 
 def test_workbook_round_trip_infers_types(spark, scratch):
-    rows = [("a@x.test", 1, 9.5, "2022-01-02 03:04:05", True), ("b@x.test", 2, 10.0, None, False),
-            ("c æøå", 3, None, "2023-12-31 00:00:00", None)]
-    df = spark.createDataFrame(rows, "email string, nr long, pris double, kjoept string, aktiv boolean")
+    first, last = dt.datetime(2022, 1, 2, 3, 4, 5), dt.datetime(2023, 12, 31)
+    rows = [("a@x.test", 1, 9.5, first, True), ("b@x.test", 2, 10.0, None, False), ("c æøå", 3, None, last, None)]
+    df = spark.createDataFrame(rows, "email string, nr long, pris double, kjoept timestamp_ntz, aktiv boolean")
     write_xlsx(df.coalesce(1), scratch + "/wb").collect()
     tables = workbooks.read_workbooks(spark, scratch + "/wb", "xlsx")
     assert list(tables) == ["sheet1_1"]
@@ -33,6 +34,13 @@ def test_workbook_round_trip_infers_types(spark, scratch):
     assert [f.dataType.simpleString() for f in t.schema.fields] == ["string", "bigint", "double", "timestamp_ntz",
                                                                     "boolean"]
     assert sorted(r.nr for r in t.collect()) == [1, 2, 3]
+    assert {r.kjoept for r in t.collect()} == {first, last, None}
+
+
+def test_text_cells_stay_text(spark, scratch):
+    rows = [("007", "+4791234567", "2022-01-02", "true"), ("8", "22", "2022-01-03", "false")]
+    write_workbook(scratch + "/a.xlsx", ["kode", "telefon", "dag", "ja"], rows)
+    assert sorted(tuple(r) for r in workbooks.read_workbooks(spark, scratch)["sheet1_1"].collect()) == sorted(rows)
 
 
 def test_empty_sheets_are_skipped_and_header_only_gives_no_rows(spark, scratch):
@@ -69,6 +77,16 @@ def test_ods_expands_repeats_and_skips_trailing_empties(spark, scratch):
     assert sorted((r.navn, r.antall) for r in tables["ark_1_1"].collect()) == [("Blå", 2), ("Blå", 2), ("Ø", None)]
 
 
+def test_ods_keeps_spaces_skips_comments_and_keeps_clashing_sheets(spark, scratch):
+    row = '<table:table-row><table:table-cell office:value-type="string">{}</table:table-cell></table:table-row>'
+    first = row.format("<text:p>navn</text:p>") + row.format(
+        "<office:annotation><text:p>kommentar</text:p></office:annotation><text:p>a<text:s text:c=\"2\"/>b<text:tab/>c</text:p>")
+    second = row.format("<text:p>navn</text:p>") + row.format("<text:p>007</text:p>")
+    _ods(scratch + "/x.ods", first + '</table:table><table:table table:name="Ark-1">' + second)
+    tables = workbooks.read_workbooks(spark, scratch, "ods")
+    assert {n: t.first().navn for n, t in tables.items()} == {"ark_1_1": "a  b\tc", "ark_1_2_1": "007"}
+
+
 def test_directory_rule_and_required_tables(spark, scratch):
     os.makedirs(scratch + "/d")
     for name in ("a.JSON", "b.json"):

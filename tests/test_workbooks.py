@@ -10,7 +10,7 @@ from stowage.sources.workbooks import xlsx_rows
 
 def _rows(path):
     with open(path, "rb") as f:
-        return [cells for _, _, _, cells in xlsx_rows(f.read())]
+        return [cells for _, _, _, cells, _ in xlsx_rows(f.read())]
 
 
 def test_sorted_export_keeps_order_across_workbooks(spark, scratch):
