@@ -129,3 +129,15 @@ def test_every_sqlite_table_is_read(spark, scratch):
     tables = sqlite.read_sqlite_tables(spark, path, partitions=2)
     assert sorted(tables) == ["a", "b"]
     assert tables["a"].count() == 2 and tables["b"].count() == 0
+
+
+def test_sqlite_values_that_their_declared_type_cannot_take(spark, scratch):
+    path = scratch + "/loose.sqlite"
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE t (a INTEGER, b INTEGER, c INTEGER, d REAL)")
+    con.executemany("INSERT INTO t VALUES (?, ?, ?, ?)", [(1, 3.7, "x7", 1), (2, 4, 8, None)])
+    con.commit()
+    con.close()
+    df = sqlite.read_sqlite(spark, path, "t")
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "string", "double"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 3.7, "x7", 1.0), (2, 4.0, "8", None)]
