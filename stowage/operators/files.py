@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stowage import hadoop
 from stowage.sinks.files import AtomicFile, filesystem
+from stowage.workspace import checkpoint
 
 BLOCK_SIZE = 65536
 MANIFEST_SCHEMA = "path string, size_bytes long, mtime timestamp_ntz, sha256 string"
@@ -346,3 +347,13 @@ def check_tree(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame
     current = (joined.join(fresh, "path", "left")
                .select("path", "size_bytes", "mtime", F.coalesce("sha256", "_old_sha").alias("sha256")))
     return verify_fixity(manifest, current)
+
+
+def recheck_tree(spark: SparkSession, root: str, manifest: DataFrame, new_manifest: str) -> DataFrame:
+    """:func:`check_tree`, and the manifest for the next check written to the new folder ``new_manifest``:
+    touched files with their new time, untracked ones added."""
+    from stowage.operators.fixity import refreshed_manifest
+
+    checked = checkpoint(check_tree(spark, root, manifest))
+    refreshed_manifest(manifest, checked, add_untracked=True).write.parquet(new_manifest)
+    return checked

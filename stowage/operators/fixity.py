@@ -44,15 +44,18 @@ def verify_fixity(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_manifest(baseline: DataFrame, fixity: DataFrame) -> DataFrame:
+def refreshed_manifest(baseline: DataFrame, fixity: DataFrame, add_untracked: bool = False) -> DataFrame:
     """The manifest after a check: touched files take their new mtime; files
     that changed or vanished keep their recorded state until they are captured
-    again, and new files are not added."""
+    again, and new files are added only with ``add_untracked``."""
     touched = fixity.filter(F.col("status") == "touched").select("path", F.col("mtime").alias("_new_mtime"))
     recorded = _one_per_path(baseline, "").select(
         "path", F.col("size").alias("size_bytes"), "mtime", "sha256")
-    return recorded.join(touched, "path", "left").select(
+    kept = recorded.join(touched, "path", "left").select(
         "path", "size_bytes", F.coalesce("_new_mtime", "mtime").alias("mtime"), "sha256")
+    if not add_untracked:
+        return kept
+    return kept.unionByName(fixity.filter(F.col("status") == "untracked").select(*kept.columns))
 
 
 def status_counts(fixity: DataFrame, depth: int = 1) -> DataFrame:
