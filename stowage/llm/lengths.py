@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from stowage.llm.tokens import TokenizerSpec, token_ids
+from stowage.llm.tokens import TokenizerSpec, token_counts
 
 #: Context limits that are always listed, besides every length that occurs.
 COMMON_LIMITS = tuple(2 ** k for k in range(7, 21))
@@ -13,8 +13,7 @@ _RANGE = 4096
 
 def length_histogram(docs: DataFrame, tokenizer: TokenizerSpec, text: str = "text") -> DataFrame:
     """``(n_tokens, docs)``: documents by exact encoded length, end id included; a null text counts as empty."""
-    length = F.octet_length(token_ids(text, tokenizer)) / 4
-    return docs.select(length.cast("bigint").alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("docs"))
+    return docs.select(token_counts(text, tokenizer).alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("docs"))
 
 
 def context_limits(histogram: DataFrame, limits: tuple[int, ...] = COMMON_LIMITS) -> DataFrame:

@@ -27,6 +27,8 @@ SPACED_WORDS = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 WORDS = "[^ \n]+"
 
 _BLOCK_CHARS = 4_000_000
+#: An encoded piece takes about a kilobyte until its ids are copied out, so new pieces are encoded this many at a time.
+_PIECES_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,10 @@ class PieceEncoder:
     def _ids(self, texts: list[list[str]], end: bytes | None = None) -> Iterator[bytes]:
         known = self.known
         fresh = list(set().union(*texts).difference(known))
-        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        known.update(zip(fresh, (array("I", e.ids).tobytes() for e in encoded)))
+        for at in range(0, len(fresh), _PIECES_AT_ONCE):
+            part = fresh[at:at + _PIECES_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update(zip(part, (array("I", e.ids).tobytes() for e in encoded)))
         end = self.end if end is None else end
         out = [b"".join(map(known.__getitem__, pieces)) + end for pieces in texts]
         for piece in fresh[max(0, len(fresh) - max(0, len(known) - self.most)):]:
@@ -115,3 +119,14 @@ def token_ids(text: str | Column, spec: TokenizerSpec) -> Column:
         return pd.Series(list(encoder(spec).encode([t if isinstance(t, str) else None for t in texts])), dtype=object)
 
     return encode(F.col(text) if isinstance(text, str) else text)
+
+
+def token_counts(text: str | Column, spec: TokenizerSpec) -> Column:
+    """Long column: how many ids each whole text has; the ids themselves stay in the worker."""
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        ids = encoder(spec).encode([t if isinstance(t, str) else None for t in texts])
+        return pd.Series([len(x) // 4 for x in ids], dtype="int64")
+
+    return count(F.col(text) if isinstance(text, str) else text)
