@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from stowage.llm.storage import stored
 from stowage.llm.tokens import TokenizerSpec, token_counts
 
 #: Context limits that are always listed, besides every length that occurs.
@@ -12,8 +13,12 @@ _RANGE = 4096
 
 
 def length_histogram(docs: DataFrame, tokenizer: TokenizerSpec, text: str = "text") -> DataFrame:
-    """``(n_tokens, docs)``: documents by exact encoded length, end id included; a null text counts as empty."""
-    return docs.select(token_counts(text, tokenizer).alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("docs"))
+    """``(n_tokens, docs)``: documents by exact encoded length, end id included; a null text counts as empty.
+
+    The histogram is stored, so that the texts are encoded once however often it is read.
+    """
+    lengths = docs.select(token_counts(text, tokenizer).alias("n_tokens"))
+    return stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("docs")), "length-histogram")
 
 
 def context_limits(histogram: DataFrame, limits: tuple[int, ...] = COMMON_LIMITS) -> DataFrame:
