@@ -70,3 +70,13 @@ def package_type_of(spark_type) -> str:
     if isinstance(spark_type, (T.MapType, T.StructType)):
         return "object"
     return "string"
+
+
+def jdbc_type_of(spark_type) -> int:
+    """JDBC type code of a Spark column type; nested types are text to a database."""
+    from pyspark.sql import types as T
+
+    codes = ((T.BooleanType, 16), (T.ByteType, -6), (T.ShortType, 5), (T.IntegerType, 4), (T.LongType, -5), (T.FloatType, 7),
+             (T.DoubleType, 8), (T.DecimalType, 3), (T.DateType, 91), (T.TimestampType, 93), (T.TimestampNTZType, 93),
+             (T.BinaryType, 2004))
+    return next((code for kind, code in codes if isinstance(spark_type, kind)), 12)
