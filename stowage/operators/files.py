@@ -313,7 +313,7 @@ def file_listing(spark: SparkSession, root: str, partitions: int | None = None)
 
 def digests(spark: SparkSession, root: str, paths: DataFrame, algorithm: str = "sha256",
             partitions: int | None = None) -> DataFrame:
-    """``(path, sha256)`` for the given relative paths under ``root``."""
+    """``(path, size_bytes, sha256)`` of the files at the given relative paths under ``root``; a missing file is an error."""
     _, base = filesystem(root)
     base = base.rstrip("/")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -323,11 +323,11 @@ def digests(spark: SparkSession, root: str, paths: DataFrame, algorithm: str = "
 
         lfs, _ = filesystem(root)
         for batch in batches:
-            out = [(p, _digest(lfs, f"{base}/{p}", algorithm)) for p in batch["path"]]
+            out = [(p, lfs.get_file_info(f"{base}/{p}").size, _digest(lfs, f"{base}/{p}", algorithm)) for p in batch["path"]]
             if out:
-                yield pd.DataFrame(out, columns=["path", "sha256"])
+                yield pd.DataFrame(out, columns=["path", "size_bytes", "sha256"])
 
-    return paths.select("path").repartition(n, "path").mapInPandas(hash_files, "path string, sha256 string")
+    return paths.select("path").repartition(n, "path").mapInPandas(hash_files, "path string, size_bytes long, sha256 string")
 
 
 def check_tree(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
@@ -343,7 +343,7 @@ def check_tree(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame
     recorded = manifest.select("path", F.col("mtime").alias("_old_mtime"), F.col("sha256").alias("_old_sha"))
     joined = listing.join(recorded, "path", "left")
     changed = joined.filter(F.col("_old_mtime").isNull() | (F.col("_old_mtime") != F.col("mtime")))
-    fresh = digests(spark, root, changed)
+    fresh = digests(spark, root, changed).select("path", "sha256")
     current = (joined.join(fresh, "path", "left")
                .select("path", "size_bytes", "mtime", F.coalesce("sha256", "_old_sha").alias("sha256")))
     return verify_fixity(manifest, current)
