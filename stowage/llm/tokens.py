@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ SPACED_WORDS = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Pieces for tokenizers that drop white space.
 WORDS = "[^ \n]+"
 
+#: All split rules part a letter or digit from these.  The apostrophe is missing: some rules keep it with the letters after it.
+_PUNCTUATION = string.punctuation.replace("'", "")
+
 _BLOCK_CHARS = 4_000_000
 #: An encoded piece takes about a kilobyte until its ids are copied out, so new pieces are encoded this many at a time.
 _PIECES_AT_ONCE = 20_000
@@ -43,7 +47,7 @@ class TokenizerSpec:
     pieces: str
     end_id: int | None = None
     folder: str | None = None
-    cached_pieces: int = 400_000
+    cached_pieces: int = 800_000
 
     @property
     def path(self) -> str:
@@ -85,16 +89,33 @@ class PieceEncoder:
 
     def _ids(self, texts: list[list[str]], end: bytes | None = None) -> Iterator[bytes]:
         known = self.known
-        fresh = list(set().union(*texts).difference(known))
+        end = self.end if end is None else end
+        found = [list(map(known.get, pieces)) for pieces in texts]
+        self._learn({p for pieces, ids in zip(texts, found) if None in ids for p, x in zip(pieces, ids) if x is None})
+        out = [b"".join([known[p] if x is None else x for p, x in zip(pieces, ids)] if None in ids else ids) + end
+               for pieces, ids in zip(texts, found)]
+        while len(known) > self.most:
+            known.popitem()  # the newest; frequent pieces came early
+        return iter(out)
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces; a word with punctuation after it is put together from the two."""
+        known, joined, plain = self.known, [], set()
+        for piece in pieces:
+            stem = piece.rstrip(_PUNCTUATION)
+            if len(stem) < len(piece) and stem[-1:].isalnum():
+                tail = piece[len(stem):]
+                joined.append((piece, stem, tail))
+                plain.update((stem, tail))
+            else:
+                plain.add(piece)
+        fresh = list(plain.difference(known))
         for at in range(0, len(fresh), _PIECES_AT_ONCE):
             part = fresh[at:at + _PIECES_AT_ONCE]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             known.update(zip(part, (array("I", e.ids).tobytes() for e in encoded)))
-        end = self.end if end is None else end
-        out = [b"".join(map(known.__getitem__, pieces)) + end for pieces in texts]
-        for piece in fresh[max(0, len(fresh) - max(0, len(known) - self.most)):]:
-            del known[piece]
-        return iter(out)
+        for piece, stem, tail in joined:
+            known[piece] = known[stem] + known[tail]
 
 
 def _blocks(text: str) -> list[str]:
