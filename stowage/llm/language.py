@@ -176,8 +176,10 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings = Langu
         at = np.frombuffer(buckets, "<i4")
         rows.append((np.append(at, settings.buckets), np.append(np.frombuffer(shares, "<f4") * idf[at] * scale, 1.0),
                      numbers[name]))
-    held_back = rows[::5]
-    fitted = [r for i, r in enumerate(rows) if i % 5] or rows
+    # Every fifth text of each language, so that all languages are fitted and those with five texts calibrated.
+    spared = sample.groupby("lang").cumcount() % 5 == 4
+    held_back = [r for r, out in zip(rows, spared) if out]
+    fitted = [r for r, out in zip(rows, spared) if not out]
     leader = _Leader(len(languages), settings)
     for _ in range(settings.epochs if languages else 0):
         for row in fitted:

@@ -170,6 +170,16 @@ def test_language_model_on_texts_it_has_not_seen(spark):
     assert empty.predict("ka lo") == ("und", 0.0)
 
 
+def test_every_language_is_learned_when_the_sample_is_full(spark):
+    sounds = {"aa": "ka lo mi ta nu", "bb": "strin gurk plef dranz", "cc": "été où çaé ëlè", "dd": "zzo wux yvy qeq", "ee": "hej bøf åse ræv"}
+    rng = np.random.default_rng(6)
+    say = lambda lang: " ".join(rng.choice(sounds[lang].split(), 20))
+    known = spark.createDataFrame([(say(lang), lang) for lang in sounds for _ in range(400)], "text string, lang string")
+    model = language.train_language_model(known, language.LanguageSettings(texts_per_language=20))
+    got = [(lang, *model.predict(say(lang))) for lang in sounds for _ in range(10)]
+    assert all(lang == found and score >= 0.5 for lang, found, score in got)
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"own {i}\n  Menu \n\nshared {i % 4}", f"s{i % 6}") for i in range(24)] + [(90, None, "s0"), (91, "Menu", None), (91, "Menu", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
