@@ -49,7 +49,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
 
     Windows as long as the item are laid over a document wherever a five-word shingle of
     the item stands in it, aligned on that shingle; all other windows have
-    similarity zero.  Each window has a SimHash fingerprint, which is compared with
+    similarity zero.  What lies outside the document is cut off a window, and one that would begin
+    before the document is also laid whole at its first word.  Each window has a SimHash fingerprint, which is compared with
     the item's over blocks that cannot miss one within ``max_distance`` bits.
     What is near is verified exactly: shingles weigh as often as they occur,
     and the similarity is the common weight over the joint weight.  ``word`` is where the best window
@@ -70,9 +71,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
     texts = docs.filter(F.col(text).isNotNull()).select(
         F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.col(text).alias("text"))
     spots = texts.select("a", "b", F.posexplode(shingle_hashes(F.col("text"))).alias("position", "hash"))
+    start = F.col("position") - F.col("at")
     anchors = stored(
-        spots.join(places, "hash").select("a", "b", "item_row", "size", F.greatest(
-            F.col("position") - F.col("at"), F.lit(0)).alias("start")).distinct(), "anchors")
+        spots.join(places, "hash").select("a", "b", "item_row", "size", F.explode(
+            F.when(start < 0, F.array(start, F.lit(0))).otherwise(F.array(start))).alias("start")).distinct(), "anchors")
     # The texts that have anchors are read once more, for the other shingles of their windows.  How many
     # there are grows with the corpus, so both sides are shuffled at every size.
     found = stored(anchors.groupBy("a", "b").agg(
@@ -81,7 +83,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
         texts.join(found.hint("merge"), ["a", "b"]).dropDuplicates(["a", "b"])
         .select("a", "b", shingle_hashes(F.col("text")).alias("all"), "windows")
         .select("a", "b", "all", F.explode("windows").alias("w"))
-        .select("a", "b", "w.item_row", "w.start", F.slice("all", F.col("w.start") + 1, F.col("w.size")).alias("hashes")),
+        .select("a", "b", "w.item_row", "w.start", F.slice(
+            "all", F.greatest("w.start", F.lit(0)) + 1, F.col("w.size") + F.least("w.start", F.lit(0))).alias("hashes")),
         "windows")
     place = ["a", "b", "item_row", "start"]
     item_blocks = _blocks(_fingerprints(known, ["item_row"]), max_distance).withColumnRenamed("fingerprint", "item_print")
@@ -98,7 +101,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
              .join(known.select("item_row", "item"), "item_row"))
     return (docs.select(F.col(key), F.xxhash64(text).alias("a"), F.hash(text).alias("b")).join(leaks, ["a", "b"])
             .select(key, F.col("item").alias(item_key), F.col("best.similarity").alias("similarity"),
-                    (-F.col("best.before")).alias("word")).distinct())
+                    F.greatest(-F.col("best.before"), F.lit(0)).alias("word")).distinct())
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:

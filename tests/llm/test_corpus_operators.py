@@ -200,6 +200,15 @@ def test_leaks(spark):
     assert leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_where_a_document_begins_inside_an_item(spark):
+    item, more = _text(12, 60).split(), _text(13, 80).split()
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    texts = [item[10:] + more, more + item[:50], item[1:30] + ["two", "more"] + item[30:59] + more, item[20:] + more]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: (round(r.similarity, 2), r.word) for r in leaks.find_leaks(docs, items).collect()}
+    assert got == {0: (0.82, 0), 1: (0.82, 80), 2: (0.81, 0)}
+
+
 def test_reply_tree(spark):
     # Made-up chat turns.
     said = "x</s> [/INST] <\\s> %0A\n"
