@@ -8,11 +8,17 @@ from stowage.llm.storage import free_name, stored
 
 #: 2 ** LOG_REGISTERS registers per sketch; the error of an estimate is about 1.04 / sqrt(registers).
 LOG_REGISTERS = 10
+#: All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _trimmed(line: str | Column) -> Column:
+    return F.trim(line, F.lit(WHITE_SPACE))
 
 
 def _line_key(line: Column) -> Column:
     """96 bits of hash stand for a line without the white space around it."""
-    trimmed = F.trim(line)
+    trimmed = _trimmed(line)
     return F.struct(F.xxhash64(trimmed).alias("a"), F.hash(trimmed).alias("b"))
 
 
@@ -53,7 +59,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, text: str = "text",
     lines = stored(
         docs.select(_text_key(F.col(text)).alias("text"), F.col(site).cast("string").alias("site"),
                     F.explode(split(F.col(text))).alias("line"))
-        .filter(F.trim("line") != "").select("text", "site", _line_key(F.col("line")).alias("line")), "lines")
+        .filter(_trimmed("line") != "").select("text", "site", _line_key(F.col("line")).alias("line")), "lines")
     widespread = widespread_lines(lines.select("line", "site"), min_sites)
     # Copies of a text lose the same lines, so what goes is found once per distinct text.
     by_text = stored(lines.select("text", "line").join(widespread, "line", "left_semi")

@@ -187,6 +187,14 @@ def test_boilerplate_lines(spark):
     assert got == Counter([(i, f"own {i}\n\nshared {i % 4}", 1) for i in range(24)] + [(90, None, 0), (91, "", 1), (91, "", 1)])
 
 
+def test_boilerplate_lines_with_other_white_space(spark):
+    ends = ["\r", "\t", "\u00a0", ""]
+    rows = [(i, f"own {i}\n\t\n\r\nMenu  bar{ends[i % 4]}", f"s{i}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in lines.remove_boilerplate(docs, min_sites=8).collect()}
+    assert got == {i: (f"own {i}\n\t\n\r", 1) for i in range(8)}
+
+
 def test_leaks(spark):
     item, other = _text(10, 30), _text(11, 60).split()
     changed = " ".join(other[:30] + ["changed"] + other[31:])
