@@ -57,7 +57,7 @@ def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` has ``tree``, ``id`` (unique in its tree), ``parent``, ``role``, ``text`` and ``score``.  A message whose
     parent is null or missing starts a thread.  Branches rank by mean score, then length, then
-    the smallest leaf; a null score is 0.  Messages that reply to each other in a circle
+    the smallest leaf; a null score is 0.  Messages with a null ``tree`` are one tree.  Messages that reply to each other in a circle
     hang on no root and are in no path.
 
     Returns ``tree``, ``leaf``, ``turns``, ``mean_score``, ``formatted`` and ``segments``.  A turn is written ``<s>role``,
@@ -65,6 +65,7 @@ def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
     are the pieces of ``formatted`` in order, and ``loss`` marks those a model learns from: the texts of
     the assistant.  A null text counts as empty.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # unlike a bare null, a struct that holds one equals itself
     jumps, depths = _ancestors(messages)
     replied = messages.select("tree", F.col("parent").alias("id")).distinct()
     best = Window.partitionBy("tree").orderBy(F.desc("mean_score"), F.desc("depth"), "leaf")
@@ -85,7 +86,7 @@ def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
              .groupBy("tree", "leaf").agg(F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("at"), "pieces"))).alias("turns")))
     segments = F.flatten(F.col("turns.pieces"))
     return turns.join(chosen, ["tree", "leaf"]).select(
-        "tree", "leaf", F.col("depth").alias("turns"), "mean_score",
+        "tree.tree", "leaf", F.col("depth").alias("turns"), "mean_score",
         F.array_join(F.transform(segments, lambda s: s["text"]), "").alias("formatted"), segments.alias("segments"))
 
 

@@ -63,7 +63,8 @@ def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataF
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format plain conversations as reply trees without branches, and digest what their turns read back as.
 
-    Turns follow ``turn``; rows that share one follow role, then text.
+    Turns follow ``turn``; rows that share one follow role, then text.  Rows with a null
+    ``conv_id`` are one conversation.
     """
     rows = with_row_id(conversations.select("conv_id", "turn", "role", "text"), ["conv_id", "turn", "role", "text"])
     messages = rows.select(F.col("conv_id").alias("tree"), F.col("row_id").alias("id"), (F.col("row_id") - 1).alias("parent"),

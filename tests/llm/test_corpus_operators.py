@@ -232,11 +232,20 @@ def test_reply_tree(spark):
     assert best["t", 4].formatted.count("</s>") == 3
 
 
+def test_messages_without_a_tree_are_one_tree(spark):
+    # Made-up chat turns.
+    rows = [(None, 1, None, "user", "hello", 1.0), (None, 2, 1, "assistant", "hi", 1.0), ("t", 1, None, "user", "alone", 1.0)]
+    messages = spark.createDataFrame(rows, "tree string, id bigint, parent bigint, role string, text string, score double")
+    got = {(r.tree, r.leaf, r.turns, r.formatted) for r in chat.format_threads(messages).collect()}
+    assert got == {(None, 2, 2, "<s>user\nhello</s><s>assistant\nhi</s>"), ("t", 1, 1, "<s>user\nalone</s>")}
+
+
 def test_conversation_digests(spark):
     # Made-up chat turns, among them a long conversation, repeated rows and nulls.
-    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(70)] + [(2, None, None, None), (2, 0, "user", "é"), (2, 0, "user", "é")]
+    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(70)] + [(2, None, None, None), (2, 0, "user", "é"), (2, 0, "user", "é"), (None, 0, "user", "a"), (None, 1, "assistant", "b")]
     got = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()}
     sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
     assert got[1].turns_sha256 == sha("".join(f"{r}\n{t}\n" for _, _, r, t in rows[:70]))
     assert got[1].loss_sha256 == sha("".join(t for _, _, r, t in rows[:70] if r == "assistant"))
     assert (got[2].n_turns, got[2].turns_sha256, got[2].loss_chars) == (3, sha("\n\nuser\né\nuser\né\n"), 0)
+    assert (got[None].n_turns, got[None].turns_sha256) == (2, sha("user\na\nassistant\nb\n"))
