@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stowage.llm.alignment import align_tokens
 from stowage.llm.chat import format_threads, read_loss_texts, read_turns
+from stowage.llm.classes import score_texts
 from stowage.llm.language import LanguageModel, predict_language, train_language_model
 from stowage.llm.leaks import find_leaks
 from stowage.llm.lengths import context_limits, length_histogram
@@ -20,6 +22,8 @@ from stowage.workspace import scratch_dir
 
 BYTE_TOKENIZER = TokenizerSpec("byte_bpe_50k.json", SPACED_WORDS, end_id=2)
 WORD_TOKENIZER = TokenizerSpec("word_bpe_49k.json", WORDS, end_id=1)
+PLAIN_BYTE_TOKENIZER = TokenizerSpec("byte_bpe_50k.json", SPACED_WORDS, cached_pieces=300_000)
+PIECE_TOKENIZER = TokenizerSpec("piece_bpe_32k.model", SPACED_WORDS, cached_pieces=300_000)
 SEQUENCE_TOKENS = 1024
 
 PAGE_POLICY = UrlPolicy(rules=(
@@ -118,3 +122,15 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with its similarity and place."""
     return find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie over each other in every document."""
+    return align_tokens(_table(spark, source_dir, "documents"), PLAIN_BYTE_TOKENIZER, PIECE_TOKENIZER)
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a class-based model that a seventh of them is kept from."""
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = score_texts(_table(spark, source_dir, "documents"), ~kept_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
