@@ -21,7 +21,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stowage.llm.tokens import forget
+
 UNDETERMINED = "und"
+#: Letters, but also numbers such as ² and ½, which :meth:`str.isalpha` tells apart.
 _LETTER = re.compile(r"[^\W\d_]")
 _BLOCK_CHARS = 1_000_000
 #: ASCII characters by code: letters as they are, all others as a space.
@@ -53,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and probability; ``und`` and 0 for a text without letters, or if no language was learned."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         total, n = np.zeros(len(self.languages)), 0
         for grams in hashed_grams(text, self.settings):
@@ -202,6 +205,7 @@ def predict_language(text: str | Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        forget()
         return pd.DataFrame([model.predict(t if isinstance(t, str) else None) for t in texts], columns=["lang", "score"])
 
     return predict(F.col(text) if isinstance(text, str) else text)

@@ -64,6 +64,7 @@ class PieceEncoder:
         # Splitting gives the same words several times faster than the pattern; empty ones have no ids.
         self.pieces = (lambda text: text.replace("\n", " ").split(" ")) if spec.pieces == WORDS else re.compile(spec.pieces).findall
         self.known: dict[str, bytes] = {}
+        self.enders: dict[str, bool] = {}
         self.most = spec.cached_pieces
         self.end = b"" if spec.end_id is None else array("I", [spec.end_id]).tobytes()
 
@@ -98,12 +99,19 @@ class PieceEncoder:
             known.popitem()  # the newest; frequent pieces came early
         return iter(out)
 
+    def _ends_word(self, character: str) -> bool:
+        """Whether punctuation after it is split off: some letters are normalised to a letter and a mark, which stays with punctuation."""
+        if (plain := self.enders.get(character)) is None:
+            normal = self.tokenizer.normalizer.normalize_str(character) if self.tokenizer.normalizer else character
+            plain = self.enders[character] = normal[-1:].isalnum()
+        return plain
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces; a word with punctuation after it is put together from the two."""
         known, joined, plain = self.known, [], set()
         for piece in pieces:
             stem = piece.rstrip(_PUNCTUATION)
-            if len(stem) < len(piece) and stem[-1:].isalnum():
+            if stem and len(stem) < len(piece) and self._ends_word(stem[-1]):
                 tail = piece[len(stem):]
                 joined.append((piece, stem, tail))
                 plain.update((stem, tail))
@@ -132,6 +140,11 @@ def encoder(spec: TokenizerSpec) -> PieceEncoder:
     return PieceEncoder(spec)
 
 
+def forget() -> None:
+    """Free the pieces that this worker process remembers; operators without a tokenizer call it, for workers are shared."""
+    encoder.cache_clear()
+
+
 def token_ids(text: str | Column, spec: TokenizerSpec) -> Column:
     """Binary column: the ids of each whole text as little-endian unsigned 32-bit integers."""
 

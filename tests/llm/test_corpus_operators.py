@@ -53,6 +53,12 @@ def test_pieces_encode_like_whole_texts(spec, rows, monkeypatch):
     assert list(tokens.PieceEncoder(spec).encode(texts)) == _ids(spec.file, texts, spec.end_id)
 
 
+@pytest.mark.parametrize("spec", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_punctuation_after_every_letter(spec):
+    texts = [f"x{c}, {c}." for c in map(chr, range(0x20000)) if c.isalnum()] + ["GAZETESİ, EVİ."]
+    assert list(tokens.PieceEncoder(spec).encode(texts)) == _ids(spec.file, texts, spec.end_id)
+
+
 def test_equal_texts(docs, rows):
     norm = lambda t: re.sub(r"[\x20\x09-\x0D]+", " ", t or "")
     groups = defaultdict(list)
@@ -164,7 +170,7 @@ def test_language_model_on_texts_it_has_not_seen(spark):
     assert sum(r.lang == r.p.lang for r in got) >= 0.95 * len(got)
     assert all(0 <= r.p.score <= 1 for r in got)
     assert (model.weights == 0).mean() > 0.5
-    for text in (None, "", "12 !", "_"):
+    for text in (None, "", "12 !", "_", "12 ² ½"):
         assert model.predict(text) == ("und", 0.0)
     empty = language.train_language_model(spark.createDataFrame([], "text string, lang string"))
     assert empty.predict("ka lo") == ("und", 0.0)
