@@ -21,7 +21,9 @@ from stowage.llm.tokens import PieceEncoder, TokenizerSpec
 #: Stands in for a piece whose tokens do not spell it.
 _UNLIKE = 0xFFFFFFFF
 #: Alignments that a task remembers before it starts afresh.
-_MOST_WINDOWS = 300_000
+_MOST_WINDOWS = 400_000
+#: The runs of a batch take some fifty times the memory of its text.
+_BATCH_BYTES = 4_000_000
 #: Words with the spaces before them: no entry of a piece vocabulary goes on after a word's end.
 _SPACED = re.compile(r" *[^ ]+| +")
 
@@ -86,52 +88,50 @@ class _Windows:
     """Alignments of short runs of tokens, remembered by the ids on both sides.
 
     ``text``, ``links`` and ``groups`` have an entry for each remembered run:
-    the groups as text, the linked id pairs as ``a << 32 | b``, and the number of groups.
+    the groups as text, the linked id pairs as 64-bit ``a << 32 | b``, and the number of groups.
     """
 
     def __init__(self, a_bytes: np.ndarray, b_bytes: np.ndarray) -> None:
-        self.a_bytes, self.b_bytes = a_bytes.tolist(), b_bytes.tolist()
+        self.a_bytes, self.b_bytes = a_bytes, b_bytes
+        self.names = [str(i) for i in range(max(len(a_bytes), len(b_bytes)))]
         self.clear()
 
     def clear(self) -> None:
         self.number: dict[tuple[bytes, bytes], int] = {}
         self.text: list[str] = []
-        self.links: list[list[int]] = []
+        self.links: list[bytes] = []
         self.groups: list[int] = []
 
     def find(self, runs: list[tuple[bytes, bytes]]) -> np.ndarray:
         """The number of each run; new ones are aligned first."""
         found = list(map(self.number.get, runs))
-        for at in [i for i, n in enumerate(found) if n is None]:
-            if (number := self.number.get(runs[at])) is None:
-                number = self.number[runs[at]] = len(self.text)
-                self._align(*runs[at])
-            found[at] = number
+        new = list(dict.fromkeys([run for run, number in zip(runs, found) if number is None]))
+        if new:
+            self._align(new)
+            found = list(map(self.number.__getitem__, runs))
         return np.array(found, np.int64)
 
-    def _align(self, a_run: bytes, b_run: bytes) -> None:
-        a, b = array("I", a_run).tolist(), array("I", b_run).tolist()
-        i = j = first_a = first_b = 0
-        a_end, b_end = self.a_bytes[a[0]], self.b_bytes[b[0]]
-        links, groups = [], []
-        while True:
-            links.append(a[i] << 32 | b[j])
-            both = a_end == b_end
-            if both:
-                groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j + 1])))
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    break
-            step_a = a_end <= b_end
-            if both or not step_a:
-                j += 1
-                b_end += self.b_bytes[b[j]]
-            if step_a:
-                i += 1
-                a_end += self.a_bytes[a[i]]
-        self.text.append(";".join(groups))
-        self.links.append(links)
-        self.groups.append(len(groups))
+    def _align(self, runs: list[tuple[bytes, bytes]]) -> None:
+        """Lay all runs end to end.  Every byte where a token of either side begins starts a link, and where both do, a group."""
+        sides = []
+        for side, lengths in enumerate((self.a_bytes, self.b_bytes)):
+            ids = np.frombuffer(b"".join([run[side] for run in runs]), np.uint32)
+            ends = np.cumsum(lengths[ids])
+            begins = np.zeros(ends[-1], bool)
+            begins[ends - lengths[ids]] = True
+            sides.append((ids, ends - lengths[ids], begins, np.cumsum(begins) - 1))
+        (a, a_starts, a_begins, a_at), (b, _, b_begins, b_at) = sides
+        links, groups = np.flatnonzero(a_begins | b_begins), np.flatnonzero(a_begins & b_begins)
+        pairs = (a[a_at[links]].astype(np.int64) << 32 | b[b_at[links]]).tobytes()
+        a_names, b_names = ([self.names[i] for i in ids.tolist()] for ids in (a, b))
+        a_cuts, b_cuts = [*a_at[groups].tolist(), len(a)], [*b_at[groups].tolist(), len(b)]
+        texts = [",".join(a_names[i:j]) + "|" + ",".join(b_names[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+        first = np.cumsum([0] + [len(run[0]) // 4 for run in runs[:-1]])
+        link_cuts, group_cuts = ([*np.searchsorted(x, a_starts[first]).tolist(), len(x)] for x in (links, groups))
+        self.number.update(zip(runs, range(len(self.text), len(self.text) + len(runs))))
+        self.text += [";".join(texts[i:j]) for i, j in zip(group_cuts, group_cuts[1:])]
+        self.links += [pairs[8 * i:8 * j] for i, j in zip(link_cuts, link_cuts[1:])]
+        self.groups += np.diff(group_cuts).tolist()
 
 
 def _shared_ends(a: np.ndarray, b: np.ndarray, a_tables, b_tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +162,7 @@ def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str =
     """
     kind = docs.schema[key].dataType
     made = T.StructType([
-        T.StructField("batch", T.StringType()), T.StructField("key", kind), T.StructField("n_a", T.LongType()),
+        T.StructField("batch", T.LongType()), T.StructField("key", kind), T.StructField("n_a", T.LongType()),
         T.StructField("n_b", T.LongType()), T.StructField("n_groups", T.LongType()), T.StructField("n_links", T.LongType()),
         T.StructField("groups_sha256", T.StringType()), T.StructField("windows", T.BinaryType()),
         T.StructField("pair", T.LongType()), T.StructField("n", T.LongType())])
@@ -171,7 +171,7 @@ def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str =
         encoders = _encoder(a), _encoder(b)
         memo = _Windows(*(e.tables()[0] for e in encoders))
         schema = to_arrow_schema(made)
-        for name, batch in text_batches(frames, "text"):
+        for name, batch in text_batches(frames, "text", _BATCH_BYTES):
             if len(memo.text) > _MOST_WINDOWS:
                 memo.clear()
             yield from _encode_batch(name, batch, encoders, memo, schema)
@@ -189,7 +189,7 @@ def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str =
     return per_batch(documents, entries, _add_counts(key), schema)
 
 
-def _encode_batch(name: str, batch: pa.RecordBatch, encoders, memo: _Windows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _encode_batch(name: int, batch: pa.RecordBatch, encoders, memo: _Windows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One row per document, one for the links of each distinct window, and one per linked id pair."""
     texts = [" " + t if t else None for t in batch.column("text").to_pylist()]
     ids = [[np.frombuffer(x, np.uint32) for x in e.encode(texts)] for e in encoders]
@@ -206,10 +206,9 @@ def _encode_batch(name: str, batch: pa.RecordBatch, encoders, memo: _Windows, sc
     bounds = np.searchsorted(at_a, np.concatenate(([0], np.cumsum(n_a)))).tolist()
     used, local = np.unique(numbers, return_inverse=True)
     links = [memo.links[i] for i in used.tolist()]
-    n_links = np.array([len(x) for x in links], np.int64)
+    n_links = np.array([len(x) // 8 for x in links], np.int64)
     n_groups = np.array([memo.groups[i] for i in used.tolist()], np.int64)
-    flat = np.array([x for link in links for x in link], np.int64)
-    pairs, pair_of_link = np.unique(flat, return_inverse=True)
+    pairs, pair_of_link = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
     times = np.zeros(len(pairs), np.int64)
     np.add.at(times, pair_of_link, np.repeat(np.bincount(local, minlength=len(used)), n_links))
     sums = [np.concatenate(([0], np.cumsum(x[local])))[bounds] for x in (n_groups, n_links)]

@@ -9,7 +9,7 @@ back to the batch.
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,20 +20,20 @@ BATCH_BYTES = 16_000_000
 
 
 def text_batches(frames: Iterator[pa.RecordBatch], text: str, most_bytes: int = BATCH_BYTES
-                 ) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Rows in batches of about ``most_bytes`` of text, each with a name of its own; a longer text is a batch by itself.
+                 ) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Rows in batches of about ``most_bytes`` of text, each with a random number of its own; a longer text is a batch by itself.
 
-    Names differ between attempts of a task, so store what is made of them before it is read twice.
+    The numbers differ between attempts of a task, so store what is made of them before it is read twice.
     """
     for frame in frames:
         start = size = 0
         for row, length in enumerate(pc.fill_null(pc.binary_length(frame.column(text)), 0).to_pylist()):
             if row > start and size + length > most_bytes:
-                yield uuid.uuid4().hex, frame.slice(start, row - start)
+                yield secrets.randbits(63), frame.slice(start, row - start)
                 start, size = row, 0
             size += length
         if start < frame.num_rows:
-            yield uuid.uuid4().hex, frame.slice(start)
+            yield secrets.randbits(63), frame.slice(start)
 
 
 def rows(schema: pa.Schema, number: int, /, **columns) -> pa.RecordBatch:

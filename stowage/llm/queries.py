@@ -22,8 +22,8 @@ from stowage.workspace import scratch_dir
 
 BYTE_TOKENIZER = TokenizerSpec("byte_bpe_50k.json", SPACED_WORDS, end_id=2)
 WORD_TOKENIZER = TokenizerSpec("word_bpe_49k.json", WORDS, end_id=1)
-PLAIN_BYTE_TOKENIZER = TokenizerSpec("byte_bpe_50k.json", SPACED_WORDS, cached_pieces=300_000)
-PIECE_TOKENIZER = TokenizerSpec("piece_bpe_32k.model", SPACED_WORDS, cached_pieces=300_000)
+PLAIN_BYTE_TOKENIZER = TokenizerSpec("byte_bpe_50k.json", SPACED_WORDS, cached_pieces=500_000)
+PIECE_TOKENIZER = TokenizerSpec("piece_bpe_32k.model", SPACED_WORDS, cached_pieces=500_000)
 SEQUENCE_TOKENS = 1024
 
 PAGE_POLICY = UrlPolicy(rules=(
