@@ -4,7 +4,9 @@ storage Spark can read (local, HDFS, object stores)."""
 from __future__ import annotations
 
 import re
+import uuid
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -83,38 +85,49 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 
 
 def concat_parts(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Join ordered part files into one file.
+    """Join ordered part files into one file, which appears under its name only once complete.
 
-    Uses the file system's native concatenation where it has one (HDFS); other
-    file systems get a byte copy that runs inside the JVM.
+    File systems that can concatenate (HDFS) only change their metadata.  On others an executor task copies
+    the bytes; the Spark driver never touches them.
     """
     jvm = spark.sparkContext._jvm
     fs, jtarget = _fs(spark, target)
-    jparts = [jvm.org.apache.hadoop.fs.Path(p) for p in parts]
-    if not jparts:
+    paths = [p for p in map(jvm.org.apache.hadoop.fs.Path, parts) if fs.getFileStatus(p).getLen() > 0]
+    if not paths:
         fs.create(jtarget, True).close()
         return
-    try:
-        first = jparts[0]
-        if len(jparts) > 1:
-            arr = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(jparts) - 1)
-            for i, p in enumerate(jparts[1:]):
-                arr[i] = p
-            fs.concat(first, arr)
-        fs.rename(first, jtarget)
-        return
-    except Exception:
-        pass
-    out = fs.create(jtarget, True)
-    try:
-        for p in jparts:
-            stream = fs.open(p)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
+    joined = paths[0].toString()
+    if len(paths) > 1:
+        rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(paths) - 1)
+        for i, p in enumerate(paths[1:]):
+            rest[i] = p
+        try:
+            fs.concat(paths[0], rest)
+        except UnsupportedOperationException:
+            joined = _join_in_task(spark, [p.toString() for p in paths])
+    if not rename(spark, joined, target, overwrite=True):
+        raise RuntimeError(f"could not move the joined file to {target}")
+
+
+def _join_in_task(spark: SparkSession, parts: list[str]) -> str:
+    """Copy ``parts`` into one new file beside the first, in one task; returns its path."""
+    from stowage.sinks.files import AtomicFile, filesystem
+
+    joined = f"{parts[0].rsplit('/', 1)[0]}/joined-{uuid.uuid4().hex}"
+    plain = lambda path: re.sub("^file:/+", "/", path)
+
+    def copy(batches):
+        for batch in batches:
+            with AtomicFile(plain(joined)) as out:
+                for part in parts:
+                    fs, path = filesystem(plain(part))
+                    with fs.open_input_stream(path) as stream:
+                        while block := stream.read(1 << 22):
+                            out.write(block)
+            yield batch
+
+    spark.range(1, numPartitions=1).mapInArrow(copy, "id bigint").collect()
+    return joined
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -159,7 +159,7 @@ MANIFEST_SCHEMA = "path string, group_value string, part int, chunk int, rows lo
 
 def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = None, by: str | None = None,
                partitions: int | None = None, rows_per_sheet: int = SHEET_ROW_LIMIT,
-               exclude: tuple[str, ...] = ()) -> DataFrame:
+               exclude: tuple[str, ...] = (), sheet: str = "Sheet1") -> DataFrame:
     """Write ``df`` as workbooks under ``path`` and return their manifest.
 
     One workbook holds the whole result, or with ``by`` one holds each group;
@@ -194,7 +194,7 @@ def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = N
                     if writer:
                         out.append((name, at[2], at[0], at[1], writer.close()))
                     at, name = (number, book, value), f"{base}/book-{number:05d}-{book:03d}.xlsx"
-                    writer = WorkbookWriter(name, columns)
+                    writer = WorkbookWriter(name, columns, sheet)
                 writer.add([None if isinstance(v, float) and v != v else v for v in cells])
         if writer:
             out.append((name, at[2], at[0], at[1], writer.close()))

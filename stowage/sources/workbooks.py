@@ -197,7 +197,7 @@ def ods_rows(data: bytes):
 def workbook_cells(spark: SparkSession, path: str, kind: str = "xlsx") -> DataFrame:
     """Rows of cells of every workbook under ``path`` (a file, folder or glob)."""
     parse = {"xlsx": xlsx_rows, "ods": ods_rows}[kind]
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*.{kind}")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*." + "".join(f"[{c}{c.upper()}]" for c in kind))
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
 
     def rows(batches):
