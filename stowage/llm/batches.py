@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 12_000_000
 
 
 def text_batches(frames: Iterator[pa.RecordBatch], text: str, most_bytes: int = BATCH_BYTES
@@ -30,10 +30,12 @@ def text_batches(frames: Iterator[pa.RecordBatch], text: str, most_bytes: int =
         for row, length in enumerate(pc.fill_null(pc.binary_length(frame.column(text)), 0).to_pylist()):
             if row > start and size + length > most_bytes:
                 yield secrets.randbits(63), frame.slice(start, row - start)
+                pa.default_memory_pool().release_unused()
                 start, size = row, 0
             size += length
         if start < frame.num_rows:
             yield secrets.randbits(63), frame.slice(start)
+            pa.default_memory_pool().release_unused()
 
 
 def rows(schema: pa.Schema, number: int, /, **columns) -> pa.RecordBatch:
