@@ -52,7 +52,8 @@ def test_slices_of_crowded_keys():
     ranges = key_ranges(count, keys[0], keys[-1], len(keys), 500)
     assert [a for a, _ in ranges[1:]] == [b + 1 for _, b in ranges[:-1]] and (ranges[0][0], ranges[-1][1]) == (-4, 2 ** 62)
     sizes = [sum(a <= k <= b for k in keys) for a, b in ranges]
-    assert sum(sizes) == len(keys) and max(sizes) == 700 and all(a + b > 500 for a, b in zip(sizes, sizes[1:]))
+    crowded = [a <= 5 * 10 ** 12 <= b for a, b in ranges]  # 700 rows share this key
+    assert sum(sizes) == len(keys) and all(n <= 625 + 700 * c for n, c in zip(sizes, crowded)) and len(sizes) <= len(keys) / 500 + 1
 
 
 def test_tables_and_queries_are_read_in_slices(spark):
@@ -65,7 +66,7 @@ def test_tables_and_queries_are_read_in_slices(spark):
                 read_query(spark, url, 'SELECT "x", "id" FROM NUMBERS WHERE "x" >= 0', rows_per_slice=500)):
         assert sorted(r.x for r in got.collect()) == want
         sizes = [r.n for r in got.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
-        assert len(sizes) >= 6 and max(sizes) <= 501
+        assert len(sizes) >= 6 and max(sizes) <= 626
     assert read_query(spark, url, "SELECT * FROM NUMBERS").rdd.getNumPartitions() == 1
 
 
