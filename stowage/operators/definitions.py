@@ -89,3 +89,33 @@ def table_statements(tables: DataFrame, columns: DataFrame, fkeys: DataFrame) ->
     add = references.select(later.alias("target"), F.lit("reference").alias("phase"), "table_name", F.concat(
         F.lit('alter table "'), F.col("table_name"), F.lit('" add '), F.col("clause")).alias("statement"))
     return create.unionByName(add)
+
+
+#: The marks that open and close a name on each database product.
+NAME_QUOTES = {
+    "sqlite": ('"', '"'), "h2": ('"', '"'), "postgresql": ('"', '"'), "oracle": ('"', '"'),
+    "sqlserver": ("[", "]"), "access": ("[", "]"), "mysql": ("`", "`"),
+}
+
+
+def copy_statements(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per database product and included table, the statement that reads it at its source and the one that loads its copy.
+
+    Names keep their letters and stand in the product's own quotes, a closing mark inside a name doubled.
+    A column whose portable name is another one is read under that name.
+    """
+    fields = (columns.join(catalog.included_tables(tables).select(F.col("source_name").alias("source_table"), "norm_name"), "source_table")
+              .join(catalog.column_names(columns), ["source_table", "source_column"]))
+    listed = fields.groupBy("source_table", "norm_name").agg(F.sort_array(F.collect_list(F.struct(
+        "source_column_position", "source_column", "norm_column"))).alias("columns"))
+    products = F.explode(F.array(*(F.struct(F.lit(p).alias("product"), F.lit(a).alias("opens"), F.lit(b).alias("closes"))
+                                   for p, (a, b) in NAME_QUOTES.items())))
+    quoted = lambda name: F.concat(F.col("opens"), F.replace(name, F.col("closes"), F.repeat("closes", 2)), F.col("closes"))
+    read = lambda c: F.concat(quoted(c.source_column), F.when(
+        F.lower(c.source_column) != F.lower(c.norm_column), F.concat(F.lit(" AS "), quoted(c.norm_column))).otherwise(""))
+    joined = lambda make: F.array_join(F.transform("columns", make), ", ")
+    return listed.select("*", products.alias("p")).select("*", "p.*").select(
+        "product", F.col("norm_name").alias("table_name"),
+        F.concat(F.lit("SELECT "), joined(read), F.lit(" FROM "), quoted(F.col("source_table"))).alias("select_statement"),
+        F.concat(F.lit("INSERT INTO "), quoted(F.col("norm_name")), F.lit(" ("), joined(lambda c: quoted(c.norm_column)),
+                 F.lit(") VALUES ("), joined(lambda c: F.lit("?")), F.lit(")")).alias("insert_statement"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, functions as F
 
 from stowage.operators import validate as V
@@ -9,6 +11,27 @@ from stowage.operators.skew import lookup_join
 from stowage.workspace import checkpoint
 
 
+def exact_resource(rows: DataFrame, resource: V.Resource) -> V.Resource:
+    """``resource`` with fields wide enough for every digit in the cells of ``rows``; one pass over them.
+
+    A whole number of over 18 digits or a number of over 15 makes its field a decimal.  Beyond 38 digits,
+    which no decimal holds, the field becomes text.  Numbers with an exponent stay floating-point.
+    """
+    fields = {i: f for i, f in enumerate(resource.fields) if f.type in ("integer", "number") and not f.precision}
+    if not fields:
+        return resource
+    digits = lambda i, pattern: F.coalesce(F.max(F.char_length(F.regexp_extract(V.cell(i), pattern, 1))), F.lit(0))
+    measured = rows.agg(*(F.struct(digits(i, r"^-?0*([0-9]*)").alias("whole"), digits(i, r"\.([0-9]*?)0*\z").alias("fraction"),
+                                   F.coalesce(F.bool_or(V.cell(i).rlike("[eE]")), F.lit(False)).alias("exponent")) for i in fields)).first()
+    wide = {}
+    for (i, f), m in zip(fields.items(), measured):
+        total = m.whole + m.fraction
+        if m.exponent or total <= (18 if f.type == "integer" else 15):
+            continue
+        wide[i] = replace(f, type="string") if total > 38 else replace(f, precision=total, scale=m.fraction)
+    return replace(resource, fields=tuple(wide.get(i, f) for i, f in enumerate(resource.fields)))
+
+
 def _with_key(rows: DataFrame, resource: V.Resource, names: tuple[str, ...]) -> DataFrame:
     """``rows`` with the key cells as ``key``; NULL if one of them is empty."""
     at = {f.name: i for i, f in enumerate(resource.fields)}

@@ -45,6 +45,8 @@ class Field:
     required: bool = False
     pattern: str | None = None
     enum: tuple[str, ...] | None = None
+    precision: int | None = None
+    scale: int | None = None
 
 
 @dataclass(frozen=True)
@@ -84,9 +86,15 @@ def valid_as(cell: Column, type_name: str) -> Column:
     return F.lit(True)
 
 
-def typed_value(cell: Column, type_name: str) -> Column:
-    """The cell as a typed value; empty or unparsable text gives NULL."""
+def typed_value(cell: Column, field: Field) -> Column:
+    """The cell as a value of its field's type; empty or unparsable text gives NULL.
+
+    Numbers of a field with a precision are decimals, so they keep every digit.
+    """
+    type_name = field.type
     ok = (cell != "") & valid_as(cell, type_name)
+    if type_name in ("integer", "number") and field.precision:
+        return F.when(ok, cell.try_cast(f"decimal({field.precision},{field.scale or 0})"))
     if type_name == "integer":
         return F.when(ok, cell.try_cast("bigint"))
     if type_name == "number":
@@ -394,7 +402,7 @@ def parse_resource(lines: DataFrame, resource: Resource) -> DataFrame:
     """
     framed = frame_lines(lines.filter(F.col("resource") == resource.name))
     data = framed.filter(~F.col("is_header") & ~F.col("blank"))
-    cols = [typed_value(cell(i), f.type).alias(f.name) for i, f in enumerate(resource.fields)]
+    cols = [typed_value(cell(i), f).alias(f.name) for i, f in enumerate(resource.fields)]
     return data.select("line_no", *cols)
 
 

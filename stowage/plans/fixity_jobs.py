@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stowage.operators import fixity
+from stowage.operators import fixity, folders
 from stowage.plans.outputs import replace_table
 from stowage.sources.tables import read_table
 from stowage.workspace import job_dir
@@ -25,6 +25,13 @@ def verify_fixity(spark: SparkSession, source_dir: str, manifest_out: str | None
     return checked.select("path", "status", "mtime", "sha256")
 
 
+def folder_structure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files, bytes and latest change of every folder now in the trees; a path listed twice counts with its last row."""
+    _, current = _listings(spark, source_dir)
+    last = current.groupBy("path").agg(F.max(F.struct("file_row_id", "size_bytes", "mtime")).alias("file"))
+    return folders.folder_structure(last.select("path", "file.size_bytes", "file.mtime"))
+
+
 def capture_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per collection and status, the number of files and their bytes."""
     baseline, current = _listings(spark, source_dir)
@@ -56,3 +63,22 @@ SELECT split_part(path, '/', 1) AS collection, status, count(DISTINCT path) AS f
        CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes
 FROM fixity GROUP BY 1, 2
 """
+
+FOLDER_STRUCTURE_SQL = """
+WITH files AS (
+  SELECT regexp_replace(path, '/?[^/]*$', '') AS folder, size_bytes, mtime FROM file_snapshots WHERE snapshot = 'current'
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY file_row_id DESC) = 1
+),
+above AS (
+  SELECT DISTINCT folder, unnest(list_append(list_transform(range(1, len(string_split(folder, '/')) + 1),
+         lambda n: array_to_string(string_split(folder, '/')[1:n], '/')), '')) AS at FROM files
+),
+totals AS (
+  SELECT a.at AS folder, count(*) FILTER (f.folder = a.at) AS files, count(*) AS total_files,
+         CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(mtime) AS last_modified
+  FROM above a JOIN files f ON f.folder = a.folder GROUP BY a.at
+)
+SELECT t.folder, t.files, (SELECT count(*) FROM totals s WHERE s.folder <> '' AND regexp_replace(s.folder, '/?[^/]*$', '') = t.folder)
+         AS subfolders, t.total_files, t.total_bytes, t.last_modified
+FROM totals t
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stowage import hadoop
 from stowage.operators import validate as V
 from stowage.operators.keys import KeySpec, Reference
-from stowage.operators.restore import loadable_lines
+from stowage.operators.restore import exact_resource, loadable_lines
 from stowage.plans.copying import copy_tables, parents_first
 from stowage.plans.package_checks import _LINES_SQL, exported
 from stowage.sinks.target import JdbcTarget, ParquetTarget
@@ -39,8 +39,9 @@ def restore_package(spark: SparkSession, source_dir: str, out: str | None = None
     by_name = {r.name: r for r in resources}
     order = parents_first([r.name for r in resources], keys)
     marked = loadable_lines(lines, [by_name[n] for n in order], fkeys)
+    by_name = {n: exact_resource(marked[n].filter("loaded"), by_name[n]) for n in order}
     tables = {n: marked[n].filter("loaded").select(
-        *(V.typed_value(V.cell(i), f.type).alias(f.name) for i, f in enumerate(by_name[n].fields))) for n in order}
+        *(V.typed_value(V.cell(i), f).alias(f.name) for i, f in enumerate(by_name[n].fields))) for n in order}
     everything = reduce(DataFrame.unionByName, marked.values())
     target = JdbcTarget(url, properties) if url else ParquetTarget(root)
     copy_tables(tables, keys, target, f"{root}/_restore_state.json", order=order)
