@@ -10,6 +10,7 @@ checkpoint folder so lineage stays short, and only counts reach the driver.
 * ``tree_levels``: depth of each row of a self-referencing table (pointer
   jumping, about log2(depth) rounds).
 * ``component_max``: the largest value over each connected component.
+* ``connected_components``: the smallest node of each connected component.
 """
 
 from __future__ import annotations
@@ -221,3 +222,30 @@ def component_max(values: DataFrame, edges: DataFrame, node: str = "node", value
         if not changed:
             break
     return cur.withColumnRenamed("node", node).withColumnRenamed("value", value)
+
+
+def _to_smallest(pairs: DataFrame) -> DataFrame:
+    """``pairs(node, near)`` with the smallest of each node's neighbours and itself as ``low``."""
+    low = pairs.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("low"))
+    return pairs.join(low, "node")
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node with a link to another; a component is named by its smallest node.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on the smallest node it knows.
+    That never adds links and shortens long chains fast.  It ends when a round moves nothing.
+    """
+    known = checkpoint(_edges(links, a, b).select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near")).distinct())
+    while True:
+        both = known.unionByName(known.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        larger = _to_smallest(both).filter("near > node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
+        smaller = _to_smallest(larger)
+        moved = checkpoint(smaller.select(F.col("near").alias("node"), F.col("low").alias("near"))
+                           .unionByName(smaller.select("node", F.col("low").alias("near"))).filter("node != near").distinct())
+        same = moved.join(known, ["node", "near"], "left_anti").isEmpty() and moved.count() == known.count()
+        known = moved
+        if same:
+            break
+    roots = known.select(F.col("near").alias("node")).distinct()
+    return known.select("node", F.col("near").alias("component")).unionByName(roots.select("node", F.col("node").alias("component")))
