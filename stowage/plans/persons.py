@@ -16,6 +16,7 @@ LISTS = {
     "wp_users": ("user_email", "accounts"), "interesse": ("billing_e_mail", "requests"),
     "aktive_medlemmer": ("email", "memberships"), "partoutkort": ("billettkjoeper_e_post", "tickets"),
 }
+RUN = 100_000
 COUNTS = tuple(count for _, count in LISTS.values())
 
 
@@ -54,7 +55,9 @@ def person_register(spark: SparkSession, source_dir: str, out: str | None = None
     # What has neither address nor account is only counted so far: each such record is one person.
     alone = grouped.filter("email is null and account is null").select(F.explode(F.array(*(
         F.struct(F.col(c).alias("n"), *(F.lit(int(c == d)).cast("bigint").alias(d) for d in COUNTS)) for c in COUNTS))).alias("r"))
-    alone = alone.filter("r.n > 0").select("r.*", F.explode(F.sequence(F.lit(1), F.col("r.n"))).alias("i")).select(
+    # They come back in runs of bounded length, spread over tasks.
+    runs = alone.filter("r.n > 0").select("r.*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("r.n") - 1, F.lit(RUN))).alias("start")).repartition("start")
+    alone = runs.select("*", F.explode(F.sequence(F.col("start"), F.least(F.col("start") + RUN, F.col("n")) - 1)).alias("i")).select(
         F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("email"), *COUNTS)
     return replace_table(persons.unionByName(alone), out or job_dir(spark, "person_register", source_dir) + "/persons")
 
