@@ -11,6 +11,7 @@ from stowage.operators.folders import folder_structure
 from stowage.operators.graph import connected_components
 from stowage.operators.restore import exact_resource
 from stowage.plans.archive import archive_and_restore, archive_query
+from stowage.plans.refreshing import refresh_copy
 from stowage.sinks.target import JdbcTarget
 
 
@@ -66,3 +67,14 @@ def test_folders_with_odd_paths(spark):
     got = {r.folder: tuple(r)[1:5] for r in folder_structure(files).collect()}
     assert got == {"": (2, 1, 5, 15), "b": (0, 2, 3, 12), "b/": (1, 0, 1, 8), "b/c": (2, 0, 2, 4)}
     assert folder_structure(files.limit(0)).count() == 0
+
+
+def test_a_refreshed_copy_equals_its_source(spark, scratch):
+    schema = "id long, name string, note string"
+    source = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (2, "b", "x"), (3, "c ", "y"), (None, "n", "n")], schema)
+    spark.createDataFrame([(1, "A", ""), (2, "b", "x"), (3, "c ", "y"), (4, "d", "z")], schema).write.parquet(f"{scratch}/t")
+    got = sorted(map(tuple, refresh_copy({"t": source}, scratch).collect()), key=str)
+    assert got == sorted([("t", 1, "changed", "name,note"), ("t", 2, "changed", ""), ("t", 4, "removed", None), ("t", None, "added", None)], key=str)
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/t").collect())) == sorted(map(str, source.collect()))
+    assert refresh_copy({"t": source}, scratch).count() == 0
+    assert refresh_copy({"new": source}, scratch).count() == 4
