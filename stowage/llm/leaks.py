@@ -12,6 +12,8 @@ from stowage.llm.storage import free_name, stored
 SHINGLE_WORDS = 5
 #: Shingle positions of all items that are sent to every executor (about 100 MB); more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 2_000_000
+#: Long texts are cut into rows of this many shingles, or as many as the longest item has.
+STRETCH_SHINGLES = 4096
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -43,6 +45,26 @@ def _blocks(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return fingerprints.select("*", F.posexplode(F.array(*blocks)).alias("block", "bits"))
 
 
+def _cut_windows(texts: DataFrame, anchors: DataFrame, longest: int) -> DataFrame:
+    """The shingle hashes of every window that ``anchors`` lays over a text.
+
+    Texts that have anchors are read once more, for the other shingles of their windows.  They are cut into overlapping
+    stretches, so that a very long text is many rows.  Copies of a text
+    become one row before they meet in a task.  How many texts have anchors grows with the corpus,
+    so both sides are shuffled at every size.
+    """
+    step = max(STRETCH_SHINGLES, longest)
+    anchored = anchors.select("a", "b").distinct()
+    hashes = (texts.groupBy("a", "b").agg(F.any_value("text").alias("text")).join(anchored.hint("merge"), ["a", "b"], "left_semi")
+              .select("a", "b", shingle_hashes(F.col("text")).alias("all")))
+    stretches = hashes.select("a", "b", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.size("all"), F.lit(step)), lambda i: F.slice("all", i, step + longest))).alias("stretch", "part"))
+    first = F.greatest("start", F.lit(0))
+    return (anchors.withColumn("stretch", F.floor(first / step).cast("int")).join(stretches.hint("merge"), ["a", "b", "stretch"])
+            .select("a", "b", "item_row", "start", F.slice(
+                "part", first - F.col("stretch") * step + 1, F.col("size") + F.least("start", F.lit(0))).alias("hashes")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, max_distance: int = 21, key: str = "doc_id",
                text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """``(key, item_key, similarity, word)``: documents with a passage as similar to an item as ``min_similarity`` or more.
@@ -55,7 +77,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
     What is near is verified exactly: shingles weigh as often as they occur,
     and the similarity is the common weight over the joint weight.  ``word`` is where the best window
     starts.  At the default distance, over 99.9 % of windows at similarity 0.8 are
-    near, and more of those above.
+    near, and more of those above.  Similarity 0.8 means some 10 of 64 bits differ, up to 21.  Blocks
+    that cannot miss 21 bits are under three bits wide, and two unrelated fingerprints agree in one of 22 such blocks
+    nineteen times in twenty.  So shingles choose which windows to compare with which item, and
+    blocks only discard some of them.
 
     Texts are looked at once per distinct text.  Null texts and items of
     fewer than five words match nothing; repeated documents and items come
@@ -75,17 +100,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
     anchors = stored(
         spots.join(places, "hash").select("a", "b", "item_row", "size", F.explode(
             F.when(start < 0, F.array(start, F.lit(0))).otherwise(F.array(start))).alias("start")).distinct(), "anchors")
-    # The texts that have anchors are read once more, for the other shingles of their windows.  How many
-    # there are grows with the corpus, so both sides are shuffled at every size.
-    found = stored(anchors.groupBy("a", "b").agg(
-        F.collect_list(F.struct("item_row", "size", "start")).alias("windows")), "anchored-texts")
-    windows = stored(
-        texts.join(found.hint("merge"), ["a", "b"]).dropDuplicates(["a", "b"])
-        .select("a", "b", shingle_hashes(F.col("text")).alias("all"), "windows")
-        .select("a", "b", "all", F.explode("windows").alias("w"))
-        .select("a", "b", "w.item_row", "w.start", F.slice(
-            "all", F.greatest("w.start", F.lit(0)) + 1, F.col("w.size") + F.least("w.start", F.lit(0))).alias("hashes")),
-        "windows")
+    windows = stored(_cut_windows(texts, anchors, longest=known.agg(F.max(F.size("hashes"))).first()[0] or 0), "windows")
     place = ["a", "b", "item_row", "start"]
     item_blocks = _blocks(_fingerprints(known, ["item_row"]), max_distance).withColumnRenamed("fingerprint", "item_print")
     near = (_blocks(_fingerprints(windows, place), max_distance).join(item_blocks, ["item_row", "block", "bits"])

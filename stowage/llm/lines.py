@@ -55,19 +55,28 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, text: str = "text",
     """
     key = free_name(docs, "_text_key")
     gone = free_name(docs, "_gone")
-    split = lambda c: F.split(c, "\n")
     lines = stored(
         docs.select(_text_key(F.col(text)).alias("text"), F.col(site).cast("string").alias("site"),
-                    F.explode(split(F.col(text))).alias("line"))
-        .filter(_trimmed("line") != "").select("text", "site", _line_key(F.col("line")).alias("line")), "lines")
+                    F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
+        .filter(_trimmed("line") != "").select("text", "site", "at", _line_key(F.col("line")).alias("line")), "lines")
     widespread = widespread_lines(lines.select("line", "site"), min_sites)
     # Copies of a text lose the same lines, so what goes is found once per distinct text.
-    by_text = stored(lines.select("text", "line").join(widespread, "line", "left_semi")
-                     .groupBy("text").agg(F.collect_set("line").alias(gone)).withColumnRenamed("text", key), "lines-by-text")
+    by_text = stored(lines.select("text", "at", "line").join(widespread, "line", "left_semi")
+                     .groupBy("text").agg(F.sort_array(F.collect_set("at")).alias(gone)).withColumnRenamed("text", key), "lines-by-text")
     # The texts that lose lines grow with the corpus: both sides are shuffled at every size.
     marked = docs.drop("lines_removed").withColumn(key, _text_key(F.col(text))).join(by_text.hint("merge"), key, "left")
-    kept = F.filter(split(F.col(text)), lambda x: ~F.array_contains(F.col(gone), _line_key(x)))
     return marked.select(
-        *(F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(f"`{c}`")
+        *(F.when(F.col(gone).isNull(), F.col(text)).otherwise(_without_lines(F.col(text), F.col(gone))).alias(c) if c == text else F.col(f"`{c}`")
           for c in docs.columns if c != "lines_removed"),
-        F.when(F.col(gone).isNull(), 0).otherwise(F.size(split(F.col(text))) - F.size(kept)).alias("lines_removed"))
+        F.coalesce(F.size(gone), F.lit(0)).alias("lines_removed"))
+
+
+def _without_lines(text: Column, gone: Column) -> Column:
+    """``text`` without the lines at the sorted positions ``gone``: the stretches between them, so time is linear in the lines."""
+    def between(lines: Column) -> Column:
+        ends = F.concat(gone, F.array(F.size(lines)))
+        start = lambda i: F.when(i == 0, 0).otherwise(F.get(gone, i - 1) + 1)
+        return F.flatten(F.transform(ends, lambda end, i: F.slice(lines, start(i) + 1, end - start(i))))
+
+    # The one-element array gives the lines a name, so that the text is split once and not once per stretch.
+    return F.array_join(F.flatten(F.transform(F.array(F.split(text, "\n")), between)), "\n")

@@ -255,3 +255,56 @@ def test_conversation_digests(spark):
     assert got[1].loss_sha256 == sha("".join(t for _, _, r, t in rows[:70] if r == "assistant"))
     assert (got[2].n_turns, got[2].turns_sha256, got[2].loss_chars) == (3, sha("\n\nuser\né\nuser\né\n"), 0)
     assert (got[None].n_turns, got[None].turns_sha256) == (2, sha("user\na\nassistant\nb\n"))
+
+
+def test_boilerplate_in_a_text_of_many_lines(spark):
+    many = [f"shared {i}" for i in range(100_000)]
+    texts = ["\n".join([f"own {s}", *many, "", f"end {s}"]) for s in range(4)]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in lines.remove_boilerplate(docs, min_sites=4).collect()}
+    assert got == {i: (f"own {i}\n\nend {i}", 100_000) for i in range(4)}
+
+
+def test_boilerplate_against_brute_force(spark):
+    rng = np.random.default_rng(8)
+    pool = ["", " ", "a", " a", "b\t", "b", "c", "d", "e", "é", "f"]
+    rows = [(i, "\n".join(pool[k] for k in rng.integers(0, len(pool) - 4 * (i % 2), rng.integers(0, 9))), f"s{rng.integers(0, 9)}")
+            for i in range(60)]
+    sites = defaultdict(set)
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites[line.strip()].add(site)
+    keep = lambda t: [x for x in t.split("\n") if not x.strip() or len(sites[x.strip()]) < 8]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in lines.remove_boilerplate(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string"), min_sites=8).collect()}
+    assert got == {i: ("\n".join(keep(t)), len(t.split("\n")) - len(keep(t))) for i, t, _ in rows}
+    assert len({n for _, n in got.values()}) > 2
+
+
+def test_leaks_against_every_window(spark, monkeypatch):
+    """Every edited passage that some item-sized window shows at similarity 0.8 is found, in long texts and in copies too."""
+    monkeypatch.setattr(leaks, "STRETCH_SHINGLES", 50)
+    rng = np.random.default_rng(9)
+    items = [_text(100 + i, int(n)).split() for i, n in enumerate(rng.integers(20, 60, 12))]
+    texts = []
+    for i in range(80):
+        passage = list(items[i % 12])
+        for at in rng.integers(0, len(passage), i % 4):
+            passage[at] = f"edit{at}"
+        texts.append(_text(200 + i, int(rng.integers(0, 300))).split() + passage + _text(300 + i, int(rng.integers(0, 300))).split())
+    texts += [texts[0]] * 20
+
+    shingles = lambda words: [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    def best(text, item):
+        here, there = shingles(text), Counter(shingles(item))
+        n, found = sum(there.values()), 0
+        for i in range(len(here)):
+            window = Counter(here[i:i + n])
+            common = sum((window & there).values())
+            found = max(found, common / (sum(window.values()) + n - common))
+        return found
+
+    want = {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items) if best(t, item) >= 0.8}
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in leaks.find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert got == want and 40 < len(want) < 100
