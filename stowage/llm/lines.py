@@ -56,8 +56,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, text: str = "text",
     key = free_name(docs, "_text_key")
     gone = free_name(docs, "_gone")
     lines = stored(
-        docs.select(_text_key(F.col(text)).alias("text"), F.col(site).cast("string").alias("site"),
-                    F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
+        # The key comes in a step of its own; next to the exploded lines, Spark would hash the whole text for each of them.
+        docs.select(_text_key(F.col(text)).alias("text"), F.col(site).cast("string").alias("site"), F.split(F.col(text), "\n").alias("lines"))
+        .select("text", "site", F.posexplode("lines").alias("at", "line"))
         .filter(_trimmed("line") != "").select("text", "site", "at", _line_key(F.col("line")).alias("line")), "lines")
     widespread = widespread_lines(lines.select("line", "site"), min_sites)
     # Copies of a text lose the same lines, so what goes is found once per distinct text.
