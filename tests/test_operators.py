@@ -94,3 +94,15 @@ def test_row_ids_do_not_depend_on_partitioning(spark, parts):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k")).repartition(parts)
     got = [r.row_id for r in with_row_id(df, ["k"], partitions=parts).orderBy("k").collect()]
     assert got == list(range(1, 1001))
+
+
+def test_candidate_references(spark):
+    from stowage.operators.references import candidate_references
+
+    long = "x" * 100
+    parents = spark.createDataFrame([(i, f"{i:02}", long + str(i)) for i in range(20)] + [(3, "03", long + "3")], "id int, code string, note string")
+    children = spark.createDataFrame([(str(i % 22), long + str(i % 5), None) for i in range(66)], "parent string, text string, nothing string")
+    empty = spark.createDataFrame([], "id bigint")
+    got = {tuple(r) for r in candidate_references({"parents": parents, "children": children, "empty": empty}).collect()}
+    assert got == {("children", "parent", "parents", "id", 22, 2, 20), ("children", "text", "parents", "note", 5, 0, 20)}
+    assert candidate_references({"parents": parents, "children": children}, max_missing=0.05).count() == 1
