@@ -73,9 +73,9 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", pieces_per_ta
     sequence, so at most the last few sequences of a task stay partly empty.  The
     table is stored first, so that a recomputed task packs the same rows.
     Every row needs a length from 1 to ``capacity``; the result has one row for each,
-    repeated rows included.
+    repeated rows included.  Columns that are already named so are replaced.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     tasks = max(1, -(-pieces.count() // pieces_per_task))
     order = [F.desc(length), *(c for c, kind in pieces.dtypes if c != length and not kind.startswith("map"))]
     schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])

@@ -116,6 +116,7 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents, packed; a null text counts as empty and is only its end token."""
     return pack_documents(_table(spark, source_dir, "documents"))
 
 
