@@ -78,8 +78,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
     and the similarity is the common weight over the joint weight.  ``word`` is where the best window
     starts.  At the default distance, over 99.9 % of windows at similarity 0.8 are
     near, and more of those above.  Similarity 0.8 means some 10 of 64 bits differ, up to 21.  Blocks
-    that cannot miss 21 bits are under three bits wide, and two unrelated fingerprints agree in one of 22 such blocks
-    nineteen times in twenty.  So shingles choose which windows to compare with which item, and
+    that cannot miss 21 bits are three bits wide at most, and 96 of 100 pairs of unrelated fingerprints agree in
+    one of the 22 blocks.  So shingles choose which windows to compare with which item, and
     blocks only discard some of them.
 
     Texts are looked at once per distinct text.  Null texts and items of
