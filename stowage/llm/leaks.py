@@ -50,12 +50,12 @@ def _cut_windows(texts: DataFrame, anchors: DataFrame, longest: int) -> DataFram
 
     Texts that have anchors are read once more, for the other shingles of their windows.  They are cut into overlapping
     stretches, so that a very long text is many rows.  Copies of a text
-    become one row before they meet in a task.  How many texts have anchors grows with the corpus,
+    become one row before they meet in a task (a semi join would be moved before that step).  How many texts have anchors grows with the corpus,
     so both sides are shuffled at every size.
     """
     step = max(STRETCH_SHINGLES, longest)
     anchored = anchors.select("a", "b").distinct()
-    hashes = (texts.groupBy("a", "b").agg(F.any_value("text").alias("text")).join(anchored.hint("merge"), ["a", "b"], "left_semi")
+    hashes = (texts.groupBy("a", "b").agg(F.any_value("text").alias("text")).join(anchored.hint("merge"), ["a", "b"])
               .select("a", "b", shingle_hashes(F.col("text")).alias("all")))
     stretches = hashes.select("a", "b", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.size("all"), F.lit(step)), lambda i: F.slice("all", i, step + longest))).alias("stretch", "part"))
