@@ -12,6 +12,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stowage.operators.rows import with_row_id
+from stowage.workspace import checkpoint
+
+#: Blocks of rows to which lists of ids are sent once: rows in each, and bytes of lists that they hold in the end.
+ROWS_PER_BLOCK, BYTES_PER_BLOCK = 2_000, 64_000_000
+
 
 def attach_attributes(entities: DataFrame, attrs: DataFrame, names: Iterable[str], key: str = "id",
                       attr_key: str = "user_id", name: str = "meta_key", value: str = "meta_value") -> DataFrame:
@@ -88,14 +94,12 @@ def year_summary(years: DataFrame, key: str = "user_id", year: str = "year", anc
     return summary.select(key, "years", streak.cast("int").alias("consecutive_years"))
 
 
-def duplicate_groups(df: DataFrame, id_col: str, fields: Iterable[str], suffix: str = "_dupes") -> DataFrame:
-    """For each field, the ascending ids of all rows sharing the row's exact value.
+def number_duplicate_groups(df: DataFrame, id_col: str, fields: Iterable[str], suffix: str = "_dupes") -> tuple[DataFrame, DataFrame]:
+    """``df`` with the number of each row's group per field, NULL where its value is unique or NULL, and the groups.
 
-    The list includes the row's own id and is joined by ','; it is '0' when the
-    value is unique or NULL.  All fields are handled in one pass: rows are
-    unpivoted to ``(field, value, id)``, grouped once on ``(field, value)``
-    (counts pre-aggregate map-side), and the id lists are joined back to the
-    unpivoted rows on the same partitioning, then folded per id.
+    Groups have a number ``group``, their ascending ids joined by ',' as ``ids``, and the number of ``rows``.  A list is
+    kept once however many rows it belongs to, so both results grow with ``df`` alone; :func:`attach_group_ids` puts
+    them together.
     """
     fields = list(fields)
     long = df.select(
@@ -106,14 +110,49 @@ def duplicate_groups(df: DataFrame, id_col: str, fields: Iterable[str], suffix:
     groups = (
         long.filter(F.col("_v").isNotNull())
         .groupBy("_f", "_v")
-        .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("_id")).alias("_ids"))
-        .filter("_n >= 2")
-        .select("_f", "_v", F.array_join(F.col("_ids").cast("array<string>"), ",").alias("_list"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_list("_id")).alias("_ids"))
+        .filter("rows >= 2")
+        .select("_f", "_v", "rows", F.array_join(F.col("_ids").cast("array<string>"), ",").alias("ids"))
     )
-    per_id = long.join(groups, ["_f", "_v"], "left").groupBy("_id").agg(*[
-        F.coalesce(F.max(F.when(F.col("_f") == f, F.col("_list"))), F.lit("0")).alias(f + suffix) for f in fields
+    # Numbers follow the order of the lists, so that an id with several rows shows its largest list.
+    groups = with_row_id(groups, [F.substring("ids", 1, 200), "_f", "_v"], "group")
+    per_id = long.join(groups.select("_f", "_v", "group"), ["_f", "_v"], "left").groupBy("_id").agg(*[
+        F.max(F.when(F.col("_f") == f, F.col("group"))).alias(f + suffix) for f in fields
     ])
-    return df.join(per_id, df[id_col] == per_id["_id"], "left").drop("_id")
+    return df.join(per_id, df[id_col] == per_id["_id"], "left").drop("_id"), groups.select("group", "ids", "rows")
+
+
+def attach_group_ids(df: DataFrame, groups: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``df`` with the ids of each group in place of its number in ``columns``, and '0' in place of NULL.
+
+    k rows of a group hold k ids each, which is far more than the groups themselves.  So rows are dealt to blocks, each block
+    gets every list it needs once, and the lists are copied to the rows only in the last step, which no shuffle follows.
+    """
+    columns = list(columns)
+    df = checkpoint(df)
+    size = groups.agg(F.coalesce(F.sum(F.col("rows") * F.length("ids")), F.lit(0))).first()[0]
+    blocks = 1 + df.count() // ROWS_PER_BLOCK + size // BYTES_PER_BLOCK
+    # Rows of one group share a block, unless the group fills more than one.
+    small = groups.filter(F.col("rows") * F.length("ids") <= BYTES_PER_BLOCK).select(F.col("group").alias("_home"))
+    first = F.coalesce(*columns)
+    rows = df.withColumn("_first", first).join(small, F.col("_first") == F.col("_home"), "left").drop("_first")
+    rows = rows.withColumn("_block", F.pmod(F.coalesce(F.xxhash64("_home"), F.xxhash64(*df.columns)), F.lit(blocks))).drop("_home")
+    needed = rows.select("_block", F.explode(F.array(*columns)).alias("group")).filter("group IS NOT NULL").distinct()
+    lists = needed.join(groups.select("group", "ids"), "group").groupBy(F.col("_block").alias("_of")).agg(
+        F.map_from_entries(F.collect_list(F.struct("group", "ids"))).alias("_lists"))
+    joined = rows.join(lists, F.col("_block") == F.col("_of"), "left")
+    return joined.select(*[
+        F.coalesce(F.try_element_at("_lists", F.col(c)), F.lit("0")).alias(c) if c in columns else F.col(f"`{c}`") for c in df.columns])
+
+
+def duplicate_groups(df: DataFrame, id_col: str, fields: Iterable[str], suffix: str = "_dupes") -> DataFrame:
+    """For each field, the ascending ids of all rows sharing the row's exact value.
+
+    The list includes the row's own id and is joined by ','; it is '0' when the
+    value is unique or NULL.
+    """
+    fields = list(fields)
+    return attach_group_ids(*number_duplicate_groups(df, id_col, fields, suffix), [f + suffix for f in fields])
 
 
 def duplicate_counts(df: DataFrame, key: str, out: str = "duplicates") -> DataFrame:
