@@ -32,6 +32,9 @@ TENURE_COLUMNS = (
     "user_id", "user_email", "first_name", "last_name", "display_name", "years", "consecutive_years",
     "user_email_dupes", "display_name_dupes", "first_last_name_dupes",
 )
+DUPLICATE_COLUMNS = tuple(f + "_dupes" for f in DUPLICATE_FIELDS)
+#: Rows of a duplicate group repeat its whole list; Parquet stores a list once while its dictionary has room.
+REPEATED_TEXT = {"parquet.dictionary.page.size": str(128 * 1024 * 1024)}
 
 
 def _completed(status: str = "complete"):
@@ -69,16 +72,31 @@ def activity_frame(users: DataFrame, meta: DataFrame, payments: DataFrame) -> Da
         "user_id", "year", "user_email", "first_name", "last_name", "display_name")
 
 
-def tenure_frame(users: DataFrame, meta: DataFrame, payments: DataFrame,
-                 anchor: int = ANCHOR_YEAR, span: int = STREAK_SPAN) -> DataFrame:
-    """Per active user: contact fields, paid years, streak and duplicate groups."""
+def numbered_tenure(users: DataFrame, meta: DataFrame, payments: DataFrame,
+                    anchor: int = ANCHOR_YEAR, span: int = STREAK_SPAN) -> tuple[DataFrame, DataFrame]:
+    """Per active user: contact fields, paid years, streak and the numbers of their duplicate groups; and those groups."""
     summary = M.year_summary(paid_years(users, payments), "user_id", "year", anchor, span)
     people = people_frame(users, meta).join(summary, "user_id")
     people = people.withColumn("first_last_name", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
     # The population feeds the report and every duplicate field; materialize it once.
     people = checkpoint(people)
-    with_dupes = M.duplicate_groups(people, "user_id", DUPLICATE_FIELDS)
-    return with_dupes.select(*TENURE_COLUMNS)
+    numbered, groups = M.number_duplicate_groups(people, "user_id", DUPLICATE_FIELDS)
+    return numbered.select(*TENURE_COLUMNS), groups
+
+
+def tenure_frame(users: DataFrame, meta: DataFrame, payments: DataFrame,
+                 anchor: int = ANCHOR_YEAR, span: int = STREAK_SPAN) -> DataFrame:
+    """Per active user: contact fields, paid years, streak and duplicate groups."""
+    return M.attach_group_ids(*numbered_tenure(users, meta, payments, anchor, span), DUPLICATE_COLUMNS)
+
+
+def _write_tenure(numbered: DataFrame, groups: DataFrame, base: str) -> DataFrame:
+    """The report as a table and as a workbook ranked by streak; returns the table."""
+    numbered = checkpoint(numbered)
+    table = replace_table(M.attach_group_ids(numbered, groups, DUPLICATE_COLUMNS), base + "/table", REPEATED_TEXT)
+    write_xlsx(numbered, run_folder(base + "/workbook"), order_by=[F.desc("consecutive_years"), F.col("user_id")],
+               texts=groups.select("group", "ids"), text_columns=DUPLICATE_COLUMNS, no_text="0").collect()
+    return table
 
 
 # ------------------------------------------------------------- requests side
@@ -161,10 +179,7 @@ def membership_tenure_report(spark: SparkSession, source_dir: str, out: str | No
     require_tables(spark, source_dir, ANALYSIS_TABLES)
     t = read_tables(spark, source_dir, ["wp_users", "wp_usermeta", "wp_mepr_transactions"])
     base = out or job_dir(spark, "membership_tenure_report", source_dir)
-    table = replace_table(tenure_frame(t["wp_users"], t["wp_usermeta"], t["wp_mepr_transactions"]), base + "/table")
-    write_xlsx(table, run_folder(base + "/workbook"),
-               order_by=[F.desc("consecutive_years"), F.col("user_id")]).collect()
-    return table
+    return _write_tenure(*numbered_tenure(t["wp_users"], t["wp_usermeta"], t["wp_mepr_transactions"]), base)
 
 
 def request_rows(spark: SparkSession, source_dir: str) -> DataFrame:

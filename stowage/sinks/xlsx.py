@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 import zipfile
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -31,6 +33,8 @@ _CONTENT_TYPES = (
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
     '<Override PartName="/xl/styles.xml" '
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
+    '<Override PartName="/xl/sharedStrings.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sharedStrings+xml"/>'
     "</Types>"
 )
 _ROOT_RELS = (
@@ -53,7 +57,9 @@ _WORKBOOK_RELS = (
     'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
     'Target="worksheets/sheet1.xml"/>'
     '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" '
-    'Target="styles.xml"/></Relationships>'
+    'Target="styles.xml"/>'
+    '<Relationship Id="rId3" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/sharedStrings" '
+    'Target="sharedStrings.xml"/></Relationships>'
 )
 #: Style 1 shows a number as date and time, style 2 as a date.
 _STYLES = (
@@ -72,6 +78,15 @@ _SHEET_HEAD = (
     '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
 )
 _SHEET_TAIL = "</sheetData></worksheet>"
+_TEXTS_HEAD = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+               '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">')
+
+
+@dataclass(frozen=True)
+class SharedText:
+    """A cell whose text is stored once in the workbook: its place among the shared texts."""
+
+    place: int
 
 
 def column_letter(i: int) -> str:
@@ -92,6 +107,8 @@ def _escape(text: str) -> str:
 def _cell(ref: str, value) -> str:
     if value is None:
         return ""
+    if isinstance(value, SharedText):
+        return f'<c r="{ref}" t="s"><v>{value.place}</v></c>'
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, int):
@@ -117,9 +134,13 @@ def _row(r: int, values, letters) -> str:
 
 
 class WorkbookWriter:
-    """Streams rows into one single-sheet workbook; rows never pile up in memory."""
+    """Streams rows into one single-sheet workbook; rows never pile up in memory.
+
+    Texts that many cells hold may be shared: all of them come before the first row.
+    """
 
     def __init__(self, path: str, columns: list[str], sheet: str = "Sheet1"):
+        self.columns, self.shared, self._sheet = columns, 0, None
         self.letters = [column_letter(i) for i in range(len(columns))]
         self.rows = 0
         self._file = AtomicFile(path)
@@ -130,15 +151,30 @@ class WorkbookWriter:
         self._zip.writestr("xl/workbook.xml", _WORKBOOK.format(name=_escape(sheet)[:31]))
         self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
         self._zip.writestr("xl/styles.xml", _STYLES)
+        self._texts = self._zip.open("xl/sharedStrings.xml", "w", force_zip64=True)
+        self._texts.write(_TEXTS_HEAD.encode("utf-8"))
+
+    def share(self, text: str) -> SharedText:
+        self._texts.write(f'<si><t xml:space="preserve">{_escape(text)}</t></si>'.encode("utf-8"))
+        self.shared += 1
+        return SharedText(self.shared - 1)
+
+    def _begin_sheet(self) -> None:
+        self._texts.write(b"</sst>")
+        self._texts.close()
         self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
         self._sheet.write(_SHEET_HEAD.encode("utf-8"))
-        self._sheet.write(_row(1, columns, self.letters).encode("utf-8"))
+        self._sheet.write(_row(1, self.columns, self.letters).encode("utf-8"))
 
     def add(self, values) -> None:
+        if self._sheet is None:
+            self._begin_sheet()
         self.rows += 1
         self._sheet.write(_row(self.rows + 1, values, self.letters).encode("utf-8"))
 
     def close(self) -> int:
+        if self._sheet is None:
+            self._begin_sheet()
         self._sheet.write(_SHEET_TAIL.encode("utf-8"))
         self._sheet.close()
         self._zip.close()
@@ -159,7 +195,8 @@ MANIFEST_SCHEMA = "path string, group_value string, part int, chunk int, rows lo
 
 def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = None, by: str | None = None,
                partitions: int | None = None, rows_per_sheet: int = SHEET_ROW_LIMIT,
-               exclude: tuple[str, ...] = (), sheet: str = "Sheet1") -> DataFrame:
+               exclude: tuple[str, ...] = (), sheet: str = "Sheet1", texts: DataFrame | None = None,
+               text_columns: Iterable[str] = (), no_text: str | None = None) -> DataFrame:
     """Write ``df`` as workbooks under ``path`` and return their manifest.
 
     One workbook holds the whole result, or with ``by`` one holds each group;
@@ -167,6 +204,9 @@ def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = N
     order is the row order.  ``order_by`` sorts the rows, and ``exclude`` names columns
     that are used for the layout but not written.  Workbooks are numbered; the
     manifest tells which group each belongs to.
+
+    Long texts that many rows repeat may come as ``texts``, with a number and the text of each: ``text_columns`` hold
+    the numbers, and NULL stands for ``no_text``.  Each workbook gets and stores a text once.
     """
     limit, base = rows_per_sheet - 1, path.rstrip("/")
     columns = [c for c in df.columns if c not in exclude]
@@ -181,21 +221,32 @@ def write_xlsx(df: DataFrame, path: str, order_by: list[str | Column] | None = N
     laid = rows.join(groups, F.col("_group").eqNullSafe(F.col("_value"))).withColumn(
         "_book", F.floor((F.col("_row") - F.col("_first")) / limit).cast("int"))
     tasks = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = (laid.repartition(tasks, "_number", "_book").sortWithinPartitions("_number", "_book", "_row")
-            .select("_number", "_book", "_group", *(F.col(f"`{c}`") for c in columns)))
+    laid = laid.select("_number", "_book", "_group", "_row", *(F.col(f"`{c}`") for c in columns)).withColumns(
+        {"_text_number": F.lit(None).cast("bigint"), "_text": F.lit(None).cast("string")})
+    if texts is not None:
+        used = laid.select("_number", "_book", "_group", F.explode(F.array(*text_columns)).alias("_used")).distinct()
+        numbered = texts.toDF("_text_number", "_text")
+        laid = laid.unionByName(used.join(numbered, F.col("_used") == F.col("_text_number")).drop("_used"), allowMissingColumns=True)
+    # Texts have no row number, so they come before the rows of their workbook.
+    laid = (laid.repartition(tasks, "_number", "_book").sortWithinPartitions("_number", "_book", F.asc_nulls_first("_row"))
+            .select("_number", "_book", "_group", "_text_number", "_text", *(F.col(f"`{c}`") for c in columns)))
+    shared_columns = {i for i, c in enumerate(columns) if c in set(text_columns)}
 
     def write_partition(batches):
         import pyarrow as pa
 
         out, writer, at = [], None, None
         for batch in batches:
-            for number, book, value, *cells in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, book, value, text_number, text, *cells in zip(*(c.to_pylist() for c in batch.columns)):
                 if (number, book, value) != at:
                     if writer:
                         out.append((name, at[2], at[0], at[1], writer.close()))
                     at, name = (number, book, value), f"{base}/book-{number:05d}-{book:03d}.xlsx"
-                    writer = WorkbookWriter(name, columns, sheet)
-                writer.add([None if isinstance(v, float) and v != v else v for v in cells])
+                    writer, shared = WorkbookWriter(name, columns, sheet), {None: no_text}
+                if text_number is not None:
+                    shared[text_number] = writer.share(text)
+                    continue
+                writer.add([shared[v] if i in shared_columns else None if isinstance(v, float) and v != v else v for i, v in enumerate(cells)])
         if writer:
             out.append((name, at[2], at[0], at[1], writer.close()))
             yield pa.RecordBatch.from_arrays(

@@ -34,3 +34,14 @@ def test_groups_and_row_limit(spark, scratch):
         per_group.setdefault(m.group_value, []).extend(int(r[0]) for r in rows[1:])
         assert zipfile.is_zipfile(m.path)
     assert {g: sorted(v) for g, v in per_group.items()} == {"a": list(range(7)), "b": list(range(7))}
+
+
+def test_texts_of_many_rows_are_stored_once(spark, scratch):
+    texts = spark.createDataFrame([(7, "a & b " * 500), (8, "unused"), (9, "")], "n long, text string")
+    df = spark.range(0, 300).select("id", F.when(F.col("id") % 3 > 0, F.lit(7) + F.col("id") % 3 * 2 - 2).alias("t"))
+    [book] = write_xlsx(df, scratch, order_by=["id"], texts=texts, text_columns=["t"], no_text="0").collect()
+    rows = _rows(book.path)
+    assert rows[0] == ["id", "t"] and book.rows == 300
+    assert [r[1] or "" for r in rows[1:]] == ["0", "a & b " * 500, ""] * 100
+    with zipfile.ZipFile(book.path) as z:
+        assert z.read("xl/sharedStrings.xml").count(b"<si>") == 2
