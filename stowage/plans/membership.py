@@ -220,15 +220,12 @@ def eligible_members_report(spark: SparkSession, source_dir: str, out: str | Non
     the ticket list, exported as a workbook ranked by streak."""
     require_tables(spark, source_dir, ANALYSIS_TABLES)
     t = read_tables(spark, source_dir, ANALYSIS_TABLES)
-    tenure = tenure_frame(t["wp_users"], t["wp_usermeta"], t["wp_mepr_transactions"])
+    tenure, groups = numbered_tenure(t["wp_users"], t["wp_usermeta"], t["wp_mepr_transactions"])
     report = request_report_frame(t["interesse"], t["aktive_medlemmer"], t["partoutkort"])
     asked = report.filter(F.col("active_member") == 1).select(F.col("email").alias("_email"))
     eligible = tenure.join(asked, tenure["user_email"] == asked["_email"], "left_semi")
     base = out or job_dir(spark, "eligible_members_report", source_dir)
-    table = replace_table(eligible, base + "/table")
-    write_xlsx(table, run_folder(base + "/workbook"),
-               order_by=[F.desc("consecutive_years"), F.col("user_id")]).collect()
-    return table
+    return _write_tenure(eligible, groups, base)
 
 
 # ------------------------------------------------------ results stated in SQL

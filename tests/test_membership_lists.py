@@ -24,7 +24,7 @@ def test_lists_are_whole_in_every_block(spark, monkeypatch):
     assert got == {r.id: (text(ids("a", r.a)), text(ids("b", r.b))) for r in rows}
 
 
-@pytest.mark.parametrize("job", [membership.membership_tenure_report])
+@pytest.mark.parametrize("job", [membership.membership_tenure_report, membership.eligible_members_report])
 def test_workbook_holds_a_shared_list_once(spark, scratch, job):
     # All accounts are made up for the test.
     n, day = 1500, dt.datetime(2022, 5, 1)
