@@ -22,8 +22,9 @@ from stowage.llm.tokens import PieceEncoder, TokenizerSpec
 _UNLIKE = 0xFFFFFFFF
 #: Alignments that a task remembers before it starts afresh.
 _MOST_WINDOWS = 400_000
-#: The runs of a batch take some fifty times the memory of its text.
 _BATCH_BYTES = 4_000_000
+#: Until their windows are numbered, texts take some fifty times their memory, so a batch is numbered in slices.
+_SLICE_CHARS = 500_000
 #: Words with the spaces before them: no entry of a piece vocabulary goes on after a word's end.
 _SPACED = re.compile(r" *[^ ]+| +")
 
@@ -189,21 +190,40 @@ def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str =
     return per_batch(documents, entries, _add_counts(key), schema)
 
 
-def _encode_batch(name: int, batch: pa.RecordBatch, encoders, memo: _Windows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One row per document, one for the links of each distinct window, and one per linked id pair."""
-    texts = [" " + t if t else None for t in batch.column("text").to_pylist()]
+def _slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Runs of texts of about ``_SLICE_CHARS`` characters; a longer text is one by itself."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text or "") > _SLICE_CHARS:
+            yield texts[start:i]
+            start, size = i, 0
+        size += len(text or "")
+    yield texts[start:]
+
+
+def _find_windows(texts: list[str | None], encoders, memo: _Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per text its tokens on both sides and its number of windows; and the remembered number of every window."""
+    texts = [" " + t if t else None for t in texts]
     ids = [[np.frombuffer(x, np.uint32) for x in e.encode(texts)] for e in encoders]
     for i, (x, y) in enumerate(zip(*ids)):
         if _UNLIKE in x or _UNLIKE in y:
             ids[0][i] = ids[1][i] = np.zeros(0, np.uint32)
-    n_a, n_b = ([len(x) for x in side] for side in ids)
+    n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in ids)
     all_a, all_b = map(np.concatenate, ids)
     # Every document begins with a space on both sides, so no window reaches over its ends.
     at_a, at_b, _ = _shared_ends(all_a, all_b, *(e.tables() for e in encoders))
     a_ids, b_ids = all_a.tobytes(), all_b.tobytes()
     cuts_a, cuts_b = [*(at_a * 4).tolist(), len(a_ids)], [*(at_b * 4).tolist(), len(b_ids)]
     numbers = memo.find(list(zip([a_ids[i:j] for i, j in zip(cuts_a, cuts_a[1:])], [b_ids[i:j] for i, j in zip(cuts_b, cuts_b[1:])])))
-    bounds = np.searchsorted(at_a, np.concatenate(([0], np.cumsum(n_a)))).tolist()
+    return n_a, n_b, np.diff(np.searchsorted(at_a, np.concatenate(([0], np.cumsum(n_a))))), numbers
+
+
+def _encode_batch(name: int, batch: pa.RecordBatch, encoders, memo: _Windows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row per document, one for the links of each distinct window, and one per linked id pair."""
+    parts = [_find_windows(texts, encoders, memo) for texts in _slices(batch.column("text").to_pylist())]
+    n_a, n_b, n_windows = (np.concatenate([p[i] for p in parts]) for i in range(3))
+    numbers = np.concatenate([p[3] for p in parts])
+    bounds = np.concatenate(([0], np.cumsum(n_windows))).tolist()
     used, local = np.unique(numbers, return_inverse=True)
     links = [memo.links[i] for i in used.tolist()]
     n_links = np.array([len(x) // 8 for x in links], np.int64)

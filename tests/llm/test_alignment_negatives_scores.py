@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +119,17 @@ def test_probabilities_add_up_to_one():
     for before in ([], [0], [2], [1, -1]):
         first = model.score(np.array(before, int))
         assert math.isclose(sum(10 ** (model.score(np.array([*before, w])) - first) for w in (-1, 0, 1, 2)), 1)
+
+
+def test_a_batch_is_aligned_in_slices(monkeypatch):
+    sizes, find = [], alignment._Windows.find
+    monkeypatch.setattr(alignment._Windows, "find", lambda self, runs: sizes.append(len(runs)) or find(self, runs))
+    encoders = alignment._encoder(PLAIN_BYTE_TOKENIZER), alignment._encoder(PIECE_TOKENIZER)
+    texts = [None, *["one two three " * 10_000] * 12, ""]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"key": list(range(len(texts))), "text": texts})
+    schema = pa.schema([("batch", pa.int64()), ("key", pa.int64()), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")),
+                        ("groups_sha256", pa.string()), ("windows", pa.binary()), ("pair", pa.int64()), ("n", pa.int64())])
+    documents = next(alignment._encode_batch(1, batch, encoders, alignment._Windows(*(e.tables()[0] for e in encoders)), schema))
+    assert max(sizes) < 150_000 < sum(sizes)
+    found = documents.column("groups_sha256").to_pylist()
+    assert found[0] == found[-1] == "" and len(set(found[1:-1])) == 1 and found[1]
