@@ -26,6 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from stowage.llm.batches import per_batch, rows, text_batches
 from stowage.llm.storage import stored
 
+#: Counting word pairs takes some fifty bytes for each word, so a task counts about this many at a time.
+PAIRS_AT_ONCE = 1_000_000
+
 
 @dataclass(frozen=True)
 class ClassSettings:
@@ -149,14 +152,18 @@ def _fit(documents: DataFrame, counts: np.ndarray, settings: ClassSettings) -> C
     n_words, k = len(counts), settings.classes
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        every = np.arange(n_words + 1)
         for frame in frames:
-            codes = []
-            for blob in frame["numbers"]:
+            codes, size = [], 0
+            for at, blob in enumerate(frame["numbers"], start=1):
                 numbers = np.frombuffer(blob, np.int32)
-                last = _last_known(numbers, np.arange(n_words + 1))
+                last = _last_known(numbers, every)
                 codes.append(last * (n_words + 1) + np.where(numbers >= 0, numbers, n_words))
-            code, n = np.unique(np.concatenate(codes), return_counts=True)
-            yield pd.DataFrame({"last": code // (n_words + 1), "next": code % (n_words + 1), "n": n})
+                size += len(numbers)
+                if size >= PAIRS_AT_ONCE or at == len(frame):
+                    code, n = np.unique(np.concatenate(codes), return_counts=True)
+                    yield pd.DataFrame({"last": code // (n_words + 1), "next": code % (n_words + 1), "n": n})
+                    codes, size = [], 0
 
     bigrams = stored(documents.select("numbers").mapInPandas(pairs, "last int, next int, n bigint").groupBy("last", "next").agg(F.sum("n").alias("n")), "bigrams")
     classes = np.append(np.arange(n_words) % k, k)  # by frequency in turn; the last entry is the start, or the rare words

@@ -133,3 +133,11 @@ def test_a_batch_is_aligned_in_slices(monkeypatch):
     assert max(sizes) < 150_000 < sum(sizes)
     found = documents.column("groups_sha256").to_pylist()
     assert found[0] == found[-1] == "" and len(set(found[1:-1])) == 1 and found[1]
+
+
+def test_scores_do_not_depend_on_how_many_pairs_are_counted_at_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a b c{i % 5} a b " * (i % 9)) for i in range(60)], "doc_id long, text string").coalesce(1)
+    scores = lambda: {r.doc_id: r.score for r in classes.score_texts(docs, F.lit(True)).collect()}
+    whole = scores()
+    monkeypatch.setattr(classes, "PAIRS_AT_ONCE", 7)
+    assert scores() == pytest.approx(whole)
