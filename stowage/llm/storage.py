@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from stowage.workspace import scratch_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
     Cuts the lineage: a lost executor costs the rows it was working on, never
     the steps before.  The folder follows the life of the checkpoint folder.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -141,3 +141,14 @@ def test_scores_do_not_depend_on_how_many_pairs_are_counted_at_once(spark, monke
     whole = scores()
     monkeypatch.setattr(classes, "PAIRS_AT_ONCE", 7)
     assert scores() == pytest.approx(whole)
+
+
+def test_rare_words_have_classes_of_their_own(spark):
+    """Names that are too rare to be clustered follow either "mr" or "in"; a model that knows which scores unseen texts better."""
+    people, places = ([f"{kind}{i}" for i in range(40)] for kind in ("person", "place"))
+    rng = np.random.default_rng(4)
+    texts = [f"mr {rng.choice(people)} lives in {rng.choice(places)}" for _ in range(600)]
+    swapped = [f"mr {rng.choice(places)} lives in {rng.choice(people)}" for _ in range(50)]
+    docs = spark.createDataFrame([(i, t, i < 500) for i, t in enumerate(texts + swapped)], "doc_id bigint, text string, learn boolean")
+    scores = {r.doc_id: r.score for r in classes.score_texts(docs, F.col("learn"), classes.ClassSettings(classes=8, min_share=0.02)).collect()}
+    assert np.mean([scores[i] for i in range(500, 600)]) > np.mean([scores[i] for i in range(600, 650)]) + 2
