@@ -99,7 +99,7 @@ def score_texts(docs: DataFrame, learn: Column, settings: ClassSettings = ClassS
         _choose_classes(_log_transitions(joint, settings.prior), joint.sum(axis=0)[:k]), "batch bigint, slot int, count bigint, class int")
     documents = stored(per_batch(
         tokens.filter("word IS NULL").select("batch", "key", "learned", "n", "numbers"), found,
-        _look_up(total.tokens, total.words, frequent["count"].to_numpy(np.int64), classes[:-1]),
+        _look_up(total.tokens, total.words, frequent["count"].to_numpy(np.int64), classes[:-1], k, settings.min_count),
         T.StructType([T.StructField("key", kind), *T.StructType.fromDDL(
             "learned boolean, n_tokens bigint, n_known bigint, base_score double, count_score double, classes binary")])), "text-classes")
     unseen = (settings.discount * total.words + 1) / (total.tokens + 2)
@@ -192,15 +192,18 @@ def _choose_classes(transitions: np.ndarray, totals: np.ndarray):
     return choose
 
 
-def _look_up(tokens: int, words: int, frequent_counts: np.ndarray, frequent_classes: np.ndarray):
-    """Replace word numbers by classes, -1 for unseen words, and settle all that depends on the counts of single words."""
+def _look_up(tokens: int, words: int, frequent_counts: np.ndarray, frequent_classes: np.ndarray, k: int, min_count: int):
+    """Replace word numbers by classes, -1 for unseen words, and settle all that depends on the counts of single words.
+
+    Words with fewer than ``min_count`` occurrences have ``k`` added to their class.
+    """
 
     def look_up(documents: pa.Table, entries: pa.Table) -> pa.Table:
         slot = entries["slot"].to_numpy()
         counts, classes = np.zeros(len(slot), np.int64), np.zeros(len(slot), np.int32)
         counts[slot], classes[slot] = entries["count"].to_numpy(), entries["class"].to_numpy()
         counts, classes = np.concatenate([frequent_counts, counts]), np.concatenate([frequent_classes, classes])
-        classes = np.where(counts > 0, classes, -1)
+        classes = np.where(counts > 0, np.where(counts < min_count, classes + k, classes), -1)
         base, own = np.log10((counts + 1) / (tokens + words + 1)), np.log10(np.maximum(counts, 1))
         texts = [_unpacked(x, n) for x, n in zip(documents["numbers"].to_pylist(), documents["n"].to_pylist())]
         return pa.table({
@@ -213,19 +216,22 @@ def _look_up(tokens: int, words: int, frequent_counts: np.ndarray, frequent_clas
 
 
 def _transitions(documents: DataFrame, k: int) -> np.ndarray:
-    """How often each class follows each class, or the start of a text, which is the last row."""
+    """How often each class follows each class, or the start of a text, which is the last row.
+
+    The last ``k`` columns are for words with few occurrences.
+    """
     def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros((k + 1) * k, np.int64)
+        cells = np.zeros((k + 1) * 2 * k, np.int64)
         for frame in frames:
             for blob, size in zip(frame["classes"].to_pylist(), frame["n_tokens"].to_pylist()):
                 classes = _unpacked(blob, size)  # every word of a learned text is known
-                cells += np.bincount(np.append(k, classes[:-1]) * k + classes, minlength=len(cells))
+                cells += np.bincount(np.append(k, classes[:-1] % k) * 2 * k + classes, minlength=len(cells))
         yield pa.RecordBatch.from_pydict({"cell": np.arange(len(cells), dtype=np.int32), "n": cells})
 
     found = documents.select("classes", "n_tokens").mapInArrow(add, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    joint = np.zeros((k + 1) * k)
+    joint = np.zeros((k + 1) * 2 * k)
     joint[found["cell"]] = found["n"]
-    return joint.reshape(k + 1, k)
+    return joint.reshape(k + 1, 2 * k)
 
 
 def _log_transitions(joint: np.ndarray, prior: float) -> np.ndarray:
@@ -234,9 +240,15 @@ def _log_transitions(joint: np.ndarray, prior: float) -> np.ndarray:
 
 
 def _model(joint: np.ndarray, unseen: float, prior: float) -> ClassModel:
-    """The model of texts given as classes; what tells the words of a class apart is their count."""
-    transitions = np.column_stack([_log_transitions(joint, prior) + np.log10(1 - unseen), np.full(len(joint), np.log10(unseen))])
-    return ClassModel(np.arange(joint.shape[1]), transitions, -np.log10(np.maximum(joint.sum(axis=0), 1)))
+    """The model of texts given as classes; what tells the words of a class apart is their count.
+
+    A word with few occurrences was put where just these fit, so they would make transitions look surer than they
+    are: it takes those of its class and adds none.
+    """
+    often, seldom = np.hsplit(joint, 2)
+    totals = np.maximum((often + seldom).sum(axis=0), 1)
+    transitions = np.column_stack([_log_transitions(often, prior) + np.log10(1 - unseen), np.full(len(joint), np.log10(unseen))])
+    return ClassModel(np.tile(np.arange(len(totals)), 2), transitions, np.tile(-np.log10(totals), 2))
 
 
 def _fit(learned: DataFrame, frequent: dict[bytes, int], settings: ClassSettings) -> tuple[np.ndarray, np.ndarray]:
