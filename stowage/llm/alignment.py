@@ -3,150 +3,175 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stowage.llm.batches import per_batch, rows, text_batches
 from stowage.llm.storage import stored
-from stowage.llm.tokens import PieceEncoder, TokenizerSpec
+from stowage.llm.tokens import _SPACE, PieceEncoder, TokenizerSpec, _blocks
 
-#: Stands in for a piece whose tokens do not spell it.
-_UNLIKE = 0xFFFFFFFF
-#: Alignments that a task remembers before it starts afresh.
-_MOST_WINDOWS = 400_000
 _BATCH_BYTES = 4_000_000
-#: Until their windows are numbered, texts take some fifty times their memory, so a batch is numbered in slices.
+#: Cut into words, texts take some twenty times their memory, so the words of a batch are looked up in slices.
 _SLICE_CHARS = 500_000
-#: Words with the spaces before them: no entry of a piece vocabulary goes on after a word's end.
-_SPACED = re.compile(r" *[^ ]+| +")
+#: New words are encoded this many at a time, joined to one text: cheaper than one by one.
+_WORDS_AT_ONCE = 500
+#: Words with the white space before them.  A new one begins only at a space after a word, where tokens of both kinds end:
+#: byte-level ones part white space from the word before it, and no entry of a piece vocabulary goes on after a word's end.
+_OTHER_SPACE = _SPACE.replace(r"\t-\r ", r"\t-\r")
+_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+(?:[{_OTHER_SPACE}][{_SPACE}]*[^{_SPACE}]*)*|[{_SPACE}]+")
 
 
 class _Spelled:
-    """An encoder that knows the bytes of its tokens and marks pieces which they do not spell."""
+    """An encoder that knows the bytes of its tokens."""
 
     spelling: list[bytes]
 
-    def checked(self, piece: str, ids: list[int]) -> bytes:
-        same = b"".join([self.spelling[i] for i in ids]) == piece.encode("utf-8", "surrogatepass")
-        return array("I", ids if same else [_UNLIKE]).tobytes()
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per id: its number of bytes, and whether it begins with a space."""
-        return (np.array([len(s) for s in self.spelling], np.int64), np.array([s[:1] == b" " for s in self.spelling]))
-
-
-class ByteLevelEncoder(PieceEncoder, _Spelled):
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        return np.array([len(s) for s in self.spelling], np.int64)
+
+    def tables(self) -> tuple[np.ndarray, list[bytes]]:
+        """Per id: its number of bytes, and its bytes."""
+        return self.lengths, self.spelling
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        """The ids of texts that begin with a space."""
+        raise NotImplementedError
+
+    def encode(self, words: list[str], at_once: int = _WORDS_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each word has: none if its tokens do not spell it."""
+        lengths, spelling = self.tables()
+        ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        starts = range(0, len(words), at_once)
+        texts = ["".join(words[i:i + at_once]) for i in starts]
+        for start, text, found in zip(starts, texts, self._ids(texts)):
+            part = words[start:start + at_once]
+            if b"".join([spelling[i] for i in found]) == text.encode():
+                ids.append(np.array(found, np.int64))
+                word_ends = np.cumsum(pc.binary_length(pa.array(part, pa.string())).to_numpy())
+                counts.append(np.diff(np.searchsorted(np.cumsum(lengths[ids[-1]]), word_ends, "right"), prepend=0))
+            elif len(part) > 1:
+                for all_found, x in zip((ids, counts), self.encode(part, 1)):
+                    all_found.append(x)
+            else:
+                counts.append(np.zeros(1, np.int64))
+        return np.concatenate(ids), np.concatenate(counts)
+
+
+class ByteLevelEncoder(_Spelled):
     """Tokenizers whose entries write each byte as one printable character."""
 
     def __init__(self, spec: TokenizerSpec) -> None:
-        super().__init__(spec)
+        self.tokenizer = PieceEncoder(spec).tokenizer
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.spelling = [bytes(byte[c] for c in n) if all(c in byte for c in n) else n.encode() for n in names]
 
-    def _learn(self, pieces: set[str]) -> None:
-        fresh = list(pieces)
-        for piece, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[piece] = self.checked(piece, found.ids)
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-class SentencePieceEncoder(PieceEncoder, _Spelled):
+class SentencePieceEncoder(_Spelled):
     """SentencePiece models that put a space in front of a text; the texts given here have it already."""
 
     def __init__(self, spec: TokenizerSpec) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=spec.path)
-        self.pieces, self.known, self.most, self.end = _SPACED.findall, {}, spec.cached_pieces, b""
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.spelling = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("▁", " ").encode()
                          for i, n in enumerate(names)]
         self.space = self.model.piece_to_id("▁")
 
-    def _learn(self, pieces: set[str]) -> None:
-        fresh = list(pieces)
-        for piece, ids in zip(fresh, self.model.encode([p[1:] if p[0] == " " else p for p in fresh], num_threads=1)):
-            # A text's own space is cut off, for the model adds one; of a single space nothing would be left.
-            self.known[piece] = self.checked(piece, ids if piece != " " else [self.space])
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        # A text's own space is cut off, for the model adds one; of a single space nothing would be left.
+        found = self.model.encode([t[1:] for t in texts], num_threads=1)
+        return [ids if text != " " else [self.space] for text, ids in zip(texts, found)]
 
 
 @lru_cache(maxsize=2)
-def _encoder(spec: TokenizerSpec) -> PieceEncoder:
+def _encoder(spec: TokenizerSpec) -> ByteLevelEncoder | SentencePieceEncoder:
     return (SentencePieceEncoder if spec.file.endswith(".model") else ByteLevelEncoder)(spec)
 
 
 class _Windows:
-    """Alignments of short runs of tokens, remembered by the ids on both sides.
+    """Alignments of words with the white space before them, remembered by the word.
 
-    ``text``, ``links`` and ``groups`` have an entry for each remembered run:
-    the groups as text, the linked id pairs as 64-bit ``a << 32 | b``, and the number of groups.
+    ``text``, ``links`` and ``sizes`` have an entry for each remembered word: its groups as text, each with a
+    semicolon after it; the linked id pairs as 64-bit ``a << 32 | b``; and the numbers of tokens on
+    both sides, groups and links, all zero if one side does not spell the word.
     """
 
     def __init__(self, a_bytes: np.ndarray, b_bytes: np.ndarray) -> None:
         self.a_bytes, self.b_bytes = a_bytes, b_bytes
-        self.names = [str(i) for i in range(max(len(a_bytes), len(b_bytes)))]
+        self.ids = max(len(a_bytes), len(b_bytes))
+        self.names = [b"%d%s" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.ids)]
+        self.name_lengths = np.array([len(n) for n in self.names], np.int64)
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[tuple[bytes, bytes], int] = {}
-        self.text: list[str] = []
+        self.number: dict[str, int] = {}
+        self.text: list[bytes] = []
         self.links: list[bytes] = []
-        self.groups: list[int] = []
-
-    def find(self, runs: list[tuple[bytes, bytes]]) -> np.ndarray:
-        """The number of each run; new ones are aligned first."""
-        found = list(map(self.number.get, runs))
-        new = list(dict.fromkeys([run for run, number in zip(runs, found) if number is None]))
-        if new:
-            self._align(new)
-            found = list(map(self.number.__getitem__, runs))
-        return np.array(found, np.int64)
-
-    def _align(self, runs: list[tuple[bytes, bytes]]) -> None:
-        """Lay all runs end to end.  Every byte where a token of either side begins starts a link, and where both do, a group."""
-        sides = []
-        for side, lengths in enumerate((self.a_bytes, self.b_bytes)):
-            ids = np.frombuffer(b"".join([run[side] for run in runs]), np.uint32)
-            ends = np.cumsum(lengths[ids])
-            begins = np.zeros(ends[-1], bool)
-            begins[ends - lengths[ids]] = True
-            sides.append((ids, ends - lengths[ids], begins, np.cumsum(begins) - 1))
-        (a, a_starts, a_begins, a_at), (b, _, b_begins, b_at) = sides
-        links, groups = np.flatnonzero(a_begins | b_begins), np.flatnonzero(a_begins & b_begins)
-        pairs = (a[a_at[links]].astype(np.int64) << 32 | b[b_at[links]]).tobytes()
-        a_names, b_names = ([self.names[i] for i in ids.tolist()] for ids in (a, b))
-        a_cuts, b_cuts = [*a_at[groups].tolist(), len(a)], [*b_at[groups].tolist(), len(b)]
-        texts = [",".join(a_names[i:j]) + "|" + ",".join(b_names[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        first = np.cumsum([0] + [len(run[0]) // 4 for run in runs[:-1]])
-        link_cuts, group_cuts = ([*np.searchsorted(x, a_starts[first]).tolist(), len(x)] for x in (links, groups))
-        self.number.update(zip(runs, range(len(self.text), len(self.text) + len(runs))))
-        self.text += [";".join(texts[i:j]) for i, j in zip(group_cuts, group_cuts[1:])]
-        self.links += [pairs[8 * i:8 * j] for i, j in zip(link_cuts, link_cuts[1:])]
-        self.groups += np.diff(group_cuts).tolist()
-
-
-def _shared_ends(a: np.ndarray, b: np.ndarray, a_tables, b_tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where tokens of both sides end at one byte and a word with its space begins: places in ``a``, in ``b``, and the bytes."""
-    ends, marks = [], []
-    for ids, (lengths, spaced) in ((a, a_tables), (b, b_tables)):
-        before_word = np.flatnonzero(spaced[ids])
-        starts = np.concatenate(([0], np.cumsum(lengths[ids])))
-        ends.append((before_word, starts[before_word]))
-        marks.append(np.zeros(starts[-1] + 1, bool))
-        marks[-1][starts[before_word]] = True
-    (at_a, byte_a), (at_b, byte_b) = ends
-    in_both = marks[1][byte_a]
-    return at_a[in_both], at_b[marks[0][byte_b]], byte_a[in_both]
+        self.sizes = np.zeros((0, 4), np.int64)
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The number of each word; all have been learned."""
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+    def learn(self, words: list[str], encoders) -> None:
+        """Align the words that are new."""
+        new = list(set(words).difference(self.number))
+        if not new:
+            return
+        (a, n_a), (b, n_b) = (e.encode(new) for e in encoders)
+        spelled = (n_a > 0) & (n_b > 0)
+        a, b = a[np.repeat(spelled, n_a)], b[np.repeat(spelled, n_b)]
+        self._align(a, n_a * spelled, b, n_b * spelled)
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+
+    def _align(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> None:
+        """Lay all words end to end.  Every byte where a token of either side begins starts a link, and where both do, a group."""
+        ends = [np.cumsum(lengths[ids]) for lengths, ids in ((self.a_bytes, a), (self.b_bytes, b))]
+        begins = np.zeros((2, ends[0][-1] if len(a) else 0), bool)
+        for side, ids, lengths, end in zip(begins, (a, b), (self.a_bytes, self.b_bytes), ends):
+            side[end - lengths[ids]] = True
+        a_at, b_at = np.cumsum(begins, axis=1) - 1
+        links, groups = np.flatnonzero(begins.any(axis=0)), np.flatnonzero(begins.all(axis=0))
+        pairs = (a[a_at[links]] << 32 | b[b_at[links]]).tobytes()
+        # Written out, the tokens of a group on one side are followed by those on the other.
+        a_cuts, b_cuts = np.append(a_at[groups], len(a)), np.append(b_at[groups], len(b))
+        a_place = np.arange(len(a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))
+        b_place = np.arange(len(b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))
+        names = np.zeros(len(a) + len(b), np.int64)
+        names[a_place], names[b_place] = a, b
+        names[a_place[a_cuts[1:] - 1]] += self.ids
+        names[b_place[b_cuts[1:] - 1]] += 2 * self.ids
+        text = b"".join([self.names[i] for i in names.tolist()])
+        text_cuts = np.append(0, np.cumsum(self.name_lengths[names])[b_place])[np.append(0, np.cumsum(n_b))]
+        word_starts = np.append(0, ends[0])[np.append(0, np.cumsum(n_a))]
+        link_cuts, group_cuts = (np.searchsorted(x, word_starts) for x in (links, groups))
+        self.text += [text[i:j] for i, j in zip(text_cuts.tolist(), text_cuts[1:].tolist())]
+        link_bytes = (8 * link_cuts).tolist()
+        self.links += [pairs[i:j] for i, j in zip(link_bytes, link_bytes[1:])]
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, np.diff(group_cuts), np.diff(link_cuts)], axis=1)])
+
+
+@lru_cache(maxsize=1)
+def _worker(a: TokenizerSpec, b: TokenizerSpec) -> tuple[tuple, _Windows]:
+    """The encoders of a worker process and the words it remembers from task to task."""
+    encoders = _encoder(a), _encoder(b)
+    return encoders, _Windows(*(e.tables()[0] for e in encoders))
 
 
 def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,7 +184,7 @@ def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str =
     are joined as often as any with that id of ``b``.
 
     Null and empty texts, and texts that one tokenizer cannot spell byte by byte, have no tokens: zeros and an empty
-    digest.  Both sides begin a new window at each shared end before a word, and equal windows are aligned once.
+    digest.  Both sides have a shared end before each word and its white space, and equal words are aligned once.
     """
     kind = docs.schema[key].dataType
     made = T.StructType([
@@ -169,11 +194,10 @@ def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str =
         T.StructField("pair", T.LongType()), T.StructField("n", T.LongType())])
 
     def encode(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = _encoder(a), _encoder(b)
-        memo = _Windows(*(e.tables()[0] for e in encoders))
+        encoders, memo = _worker(a, b)
         schema = to_arrow_schema(made)
         for name, batch in text_batches(frames, "text", _BATCH_BYTES):
-            if len(memo.text) > _MOST_WINDOWS:
+            if len(memo.text) > min(a.cached_pieces, b.cached_pieces):
                 memo.clear()
             yield from _encode_batch(name, batch, encoders, memo, schema)
 
@@ -190,56 +214,53 @@ def align_tokens(docs: DataFrame, a: TokenizerSpec, b: TokenizerSpec, key: str =
     return per_batch(documents, entries, _add_counts(key), schema)
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """Runs of texts of about ``_SLICE_CHARS`` characters; a longer text is one by itself."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text or "") > _SLICE_CHARS:
-            yield texts[start:i]
-            start, size = i, 0
-        size += len(text or "")
-    yield texts[start:]
-
-
-def _find_windows(texts: list[str | None], encoders, memo: _Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per text its tokens on both sides and its number of windows; and the remembered number of every window."""
-    texts = [" " + t if t else None for t in texts]
-    ids = [[np.frombuffer(x, np.uint32) for x in e.encode(texts)] for e in encoders]
-    for i, (x, y) in enumerate(zip(*ids)):
-        if _UNLIKE in x or _UNLIKE in y:
-            ids[0][i] = ids[1][i] = np.zeros(0, np.uint32)
-    n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in ids)
-    all_a, all_b = map(np.concatenate, ids)
-    # Every document begins with a space on both sides, so no window reaches over its ends.
-    at_a, at_b, _ = _shared_ends(all_a, all_b, *(e.tables() for e in encoders))
-    a_ids, b_ids = all_a.tobytes(), all_b.tobytes()
-    cuts_a, cuts_b = [*(at_a * 4).tolist(), len(a_ids)], [*(at_b * 4).tolist(), len(b_ids)]
-    numbers = memo.find(list(zip([a_ids[i:j] for i, j in zip(cuts_a, cuts_a[1:])], [b_ids[i:j] for i, j in zip(cuts_b, cuts_b[1:])])))
-    return n_a, n_b, np.diff(np.searchsorted(at_a, np.concatenate(([0], np.cumsum(n_a))))), numbers
+def _slices(texts: list[str | None]) -> Iterator[tuple[list[int], list[list[str]]]]:
+    """The words of about ``_SLICE_CHARS`` characters at a time, in parts: to which text each belongs, and its words."""
+    places, parts, size = [], [], 0
+    for place, text in enumerate(texts):
+        for block in _blocks(" " + text) if text else []:
+            places.append(place)
+            parts.append(_WORDS.findall(block))
+            size += len(block)
+            if size >= _SLICE_CHARS:
+                yield places, parts
+                places, parts, size = [], [], 0
+    yield places, parts
+
+
+def _find_windows(texts: list[str | None], encoders, memo: _Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The remembered number of every word, and where the words of each text begin and end; a text that is not spelled has none."""
+    numbers, places = [], []
+    for place, parts in _slices(texts):
+        words = list(chain.from_iterable(parts))
+        memo.learn(words, encoders)
+        numbers.append(memo.find(words))
+        places.append(np.repeat(np.array(place, np.int64), [len(p) for p in parts]))
+    numbers, places = np.concatenate(numbers), np.concatenate(places)
+    unlike = np.zeros(len(texts), bool)
+    unlike[places[memo.sizes[numbers, 0] == 0]] = True
+    kept = ~unlike[places]
+    return numbers[kept], np.append(0, np.cumsum(np.bincount(places[kept], minlength=len(texts))))
 
 
 def _encode_batch(name: int, batch: pa.RecordBatch, encoders, memo: _Windows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One row per document, one for the links of each distinct window, and one per linked id pair."""
-    parts = [_find_windows(texts, encoders, memo) for texts in _slices(batch.column("text").to_pylist())]
-    n_a, n_b, n_windows = (np.concatenate([p[i] for p in parts]) for i in range(3))
-    numbers = np.concatenate([p[3] for p in parts])
-    bounds = np.concatenate(([0], np.cumsum(n_windows))).tolist()
-    used, local = np.unique(numbers, return_inverse=True)
-    links = [memo.links[i] for i in used.tolist()]
-    n_links = np.array([len(x) // 8 for x in links], np.int64)
-    n_groups = np.array([memo.groups[i] for i in used.tolist()], np.int64)
+    """One row per document, one for the links of each distinct word, and one per linked id pair."""
+    numbers, bounds = _find_windows(batch.column("text").to_pylist(), encoders, memo)
+    uses = np.bincount(numbers, minlength=len(memo.text))
+    used = np.flatnonzero(uses)
+    links, n_links = [memo.links[i] for i in used.tolist()], memo.sizes[used, 3]
     pairs, pair_of_link = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
     times = np.zeros(len(pairs), np.int64)
-    np.add.at(times, pair_of_link, np.repeat(np.bincount(local, minlength=len(used)), n_links))
-    sums = [np.concatenate(([0], np.cumsum(x[local])))[bounds] for x in (n_groups, n_links)]
-    numbers = numbers.tolist()
-    digests = [hashlib.sha256(";".join([memo.text[w] for w in numbers[i:j]]).encode()).hexdigest() if i < j else ""
+    np.add.at(times, pair_of_link, np.repeat(uses[used], n_links))
+    n_a, n_b, n_groups, all_links = (np.diff(np.append(0, np.cumsum(x[numbers]))[bounds]) for x in memo.sizes.T)
+    local = (np.cumsum(uses > 0) - 1).astype(np.uint32)[numbers]
+    bounds, numbers = bounds.tolist(), numbers.tolist()
+    digests = [hashlib.sha256(b"".join([memo.text[w] for w in numbers[i:j]])[:-1]).hexdigest() if i < j else ""
                for i, j in zip(bounds, bounds[1:])]
-    local = local.astype(np.uint32)
-    yield rows(schema, batch.num_rows, batch=name, key=batch.column("key"), n_a=n_a, n_b=n_b, n_groups=np.diff(sums[0]), n_links=np.diff(sums[1]),
+    yield rows(schema, batch.num_rows, batch=name, key=batch.column("key"), n_a=n_a, n_b=n_b, n_groups=n_groups, n_links=all_links,
                groups_sha256=digests, windows=[local[i:j].tobytes() for i, j in zip(bounds, bounds[1:])])
     if len(pairs):
-        # The row without token counts says which pairs each distinct window links.
+        # The row without token counts says which pairs each distinct word links.
         yield rows(schema, 1, batch=name, windows=[n_links.astype(np.uint32).tobytes() + pair_of_link.astype(np.uint32).tobytes()], n_links=len(links))
         yield rows(schema, len(pairs), batch=name, pair=pairs, n=times)
 

@@ -135,6 +135,39 @@ def test_a_batch_is_aligned_in_slices(monkeypatch):
     assert found[0] == found[-1] == "" and len(set(found[1:-1])) == 1 and found[1]
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    """Rare words make up most of the work, and a call of its own for each costs more than its tokens."""
+    given = []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoders = alignment.ByteLevelEncoder(PLAIN_BYTE_TOKENIZER), alignment.SentencePieceEncoder(PIECE_TOKENIZER)
+    monkeypatch.setattr(encoders[0], "tokenizer", Counted(encoders[0].tokenizer))
+    texts = [" ".join(f"word{i}x{j}" for i in range(300)) for j in range(10)]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"key": list(range(10)), "text": texts})
+    schema = pa.schema([("batch", pa.int64()), ("key", pa.int64()), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")),
+                        ("groups_sha256", pa.string()), ("windows", pa.binary()), ("pair", pa.int64()), ("n", pa.int64())])
+    memo = alignment._Windows(*(e.tables()[0] for e in encoders))
+    first, again = (next(alignment._encode_batch(1, batch, encoders, memo, schema)) for _ in range(2))
+    assert first.equals(again) and min(first.column("n_a").to_pylist()) > 300
+    assert 0 < len(given) < 100 and sum(map(len, given)) == sum(len(t) + 1 for t in texts)
+
+
+@pytest.mark.parametrize("text", ["a\n b", "a \n \n b\t c ", "a\r\n  b\r c", "\n\n", "  ", "a\u3000 b \xa0c", "{\r\n\t}\r\n ", "it's  12. "])
+def test_words_part_where_whole_texts_do(text):
+    encoders = alignment._encoder(PLAIN_BYTE_TOKENIZER), alignment._encoder(PIECE_TOKENIZER)
+    words = alignment._WORDS.findall(" " + text)
+    assert "".join(words) == " " + text
+    assert encoders[0].encode(words)[0].tolist() == encoders[0].tokenizer.encode(" " + text, add_special_tokens=False).ids
+    assert encoders[1].encode(words)[0].tolist() == encoders[1].model.encode(text)
+
+
 def test_scores_do_not_depend_on_how_many_pairs_are_counted_at_once(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"a b c{i % 5} a b " * (i % 9)) for i in range(60)], "doc_id long, text string").coalesce(1)
     scores = lambda: {r.doc_id: r.score for r in classes.score_texts(docs, F.lit(True)).collect()}
