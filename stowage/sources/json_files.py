@@ -6,10 +6,11 @@ whose first non-blank character is '[' is read as an array.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from stowage import hadoop
 from stowage.workspace import scratch_dir
@@ -38,6 +39,13 @@ def _literal(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
+def _columns_of_lines(lines: DataFrame) -> T.StructType:
+    """The columns that Spark finds in JSON Lines held as text."""
+    spark = lines.sparkSession
+    texts = getattr(lines.select("value")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return T.StructType.fromJson(json.loads(spark._jsparkSession.read().json(texts).schema().json()))
+
+
 def _read(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
     """Files that all hold lines, or with ``multiline`` all an array."""
     literal = [_literal(p) for p in paths]
@@ -47,6 +55,9 @@ def _read(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
         whole = spark.read.text(literal, wholetext=True).select(F.ltrim("value", F.lit("\ufeff")).alias("value"))
         whole.select(F.explode(F.from_json("value", "array<string>"))).write.text(lines)
         return spark.read.json(lines)
+    if literal != paths:
+        # For each such path Spark would read all files to find the columns of lines, so they are found from the text.
+        return spark.read.schema(_columns_of_lines(spark.read.text(literal))).json(literal)
     return spark.read.option("multiLine", multiline).json(literal)
 
 

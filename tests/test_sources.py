@@ -141,3 +141,26 @@ def test_sqlite_values_that_their_declared_type_cannot_take(spark, scratch):
     df = sqlite.read_sqlite(spark, path, "t")
     assert [t for _, t in df.dtypes] == ["bigint", "double", "string", "double"]
     assert sorted(tuple(r) for r in df.collect()) == [(1, 3.7, "x7", 1.0), (2, 4.0, "8", None)]
+
+
+def test_each_json_file_with_brackets_in_its_name_is_read_once_for_its_columns(spark, tmp_path):
+    paths = []  # the contents, the broken line too, are made up for this test
+    for i, rows in enumerate(['{"n": 1, "a": "x"}\n\n{"n": null}\n', '\ufeff{"n": 2.5, "b": [1, 2]}\n', '{"n": 3, "a": 7}\n{"n": 3, "a": 7}\n', "", "no json\n"]):
+        (tmp_path / f"list [{i}]").mkdir()
+        paths.append(str(tmp_path / f"list [{i}]" / f"{i}.json"))
+        (tmp_path / f"list [{i}]" / f"{i}.json").write_text(rows, encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")  # a task for each file
+    spark.sparkContext.setJobGroup("columns", "columns of bracketed files")
+    try:
+        df = json_files.read_json_files(spark, paths)
+        tracker = spark.sparkContext.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup("columns") for s in tracker.getJobInfo(job).stageIds}
+        assert sum(tracker.getStageInfo(s).numTasks for s in stages) <= len(paths)
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert df.dtypes == [("_corrupt_record", "string"), ("a", "string"), ("b", "array<bigint>"), ("n", "double")]
+    assert sorted(map(str, (tuple(r) for r in df.collect()))) == sorted(map(str, [
+        (None, "x", None, 1.0), (None, None, None, None), (None, None, [1, 2], 2.5), (None, "7", None, 3.0), (None, "7", None, 3.0),
+        ("no json", None, None, None)]))
