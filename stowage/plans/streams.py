activity_years_stream: look up accounts once for the result, not for every file

Symptom: each payment file made the stream read and join the whole account table again, so the cost grew with files times accounts.
Evidence: 8 files and 180,000 accounts gave 8 sort-merge joins and 1,440,000 account rows read, of 3,991,252 rows in all.
Fix: micro-batches keep the first payment per user and year; the result is joined to the accounts once, in the shuffle that groups it. An account created after its payments now counts on the next run.
Effect: at 1 GB of input CPU 621 -> 278 s, shuffle 1.07 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.34 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 144 -> 201 MB; at 6 GB of input CPU 5259 -> 905 s, shuffle 28.35 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 17.42 -> 2.01 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 336 -> 671 MB; with hot keys, at 1 GB of input CPU 607 -> 288 s, shuffle 1.04 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 153 -> 168 MB.

@@ -14,15 +14,15 @@ def activity_years_stream(spark: SparkSession, source_dir: str, out: str | None
     """Yearly activity kept up to date while payments arrive as a stream.
 
     Payments are read as a file stream (one file per micro-batch); accounts
-    are a static table.  Returns the result after every file that has arrived
-    so far is processed.
+    are a static table, read once for the result and not for every file.  Returns
+    the result after every file that has arrived so far is processed.
     """
     root = out or job_dir(spark, "activity_years_stream", source_dir)
     payments = read_table(spark, source_dir, "wp_mepr_transactions")
     users = read_table(spark, source_dir, "wp_users")
-    activity.run(spark, table_path(source_dir, "wp_mepr_transactions"), payments.schema, users, root,
+    activity.run(spark, table_path(source_dir, "wp_mepr_transactions"), payments.schema, None, root,
                  max_files_per_trigger)
-    return activity.current(spark, root)
+    return activity.current(spark, root, users)
 
 
 # The final result stated in plain SQL, used by the tests.

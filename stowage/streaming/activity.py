@@ -8,6 +8,9 @@ counting.  The current result is the earliest ``first_paid`` per user and
 year over all batches: back-dated rows arriving however late still count and
 repeated rows add nothing.  No streaming state is kept; ``compact`` folds the
 batch outputs into one table so that readers stop scanning old batches.
+
+The accounts can be given to the stream, which then reads all of them for every
+micro-batch, or to ``current``, which reads them once.
 """
 
 from __future__ import annotations
@@ -19,11 +22,15 @@ from stowage import hadoop
 PAYMENT_COLUMNS = ("user_id", "status", "created_at")
 
 
-def yearly_first_paid(payments: DataFrame, users: DataFrame, status: str = "complete") -> DataFrame:
+def _of_accounts(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The ``rows`` whose ``user_id`` is an account; all of them without ``users``."""
+    return rows if users is None else rows.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+
+
+def yearly_first_paid(payments: DataFrame, users: DataFrame | None, status: str = "complete") -> DataFrame:
     """``(user_id, year, first_paid)`` of one batch of payments."""
     kept = payments.filter((F.col("status") == status) & F.col("created_at").isNotNull())
-    kept = kept.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    return kept.groupBy("user_id", F.year("created_at").cast("int").alias("year")).agg(
+    return _of_accounts(kept, users).groupBy("user_id", F.year("created_at").cast("int").alias("year")).agg(
         F.min("created_at").alias("first_paid"))
 
 
@@ -40,7 +47,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batches/batch_id={batch_id}"
 
 
-def run(spark: SparkSession, payments_path: str, schema: T.StructType, users: DataFrame, root: str,
+def run(spark: SparkSession, payments_path: str, schema: T.StructType, users: DataFrame | None, root: str,
         max_files_per_trigger: int | None = None) -> None:
     """Process every payment file not yet seen, then stop (an ``availableNow`` run).
 
@@ -49,7 +56,7 @@ def run(spark: SparkSession, payments_path: str, schema: T.StructType, users: Da
     start(spark, payments_path, schema, users, root, max_files_per_trigger).awaitTermination()
 
 
-def start(spark: SparkSession, payments_path: str, schema: T.StructType, users: DataFrame, root: str,
+def start(spark: SparkSession, payments_path: str, schema: T.StructType, users: DataFrame | None, root: str,
           max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Start the stream and return the running query.
 
@@ -77,8 +84,8 @@ def _latest_compaction(spark: SparkSession, root: str) -> int | None:
     return max((int(v) for v in done if v.isdigit()), default=None)
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """The yearly activity over every batch processed so far.
+def current(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame:
+    """The yearly activity over every batch processed so far, of the accounts in ``users`` if given.
 
     Reads the latest compacted table and only the batches after it (the
     batch id is a partition column, so older batches are pruned unread).
@@ -98,7 +105,10 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("user_id", "year").agg(F.min("first_paid").alias("first_paid"))
+    if users is not None:
+        # One shuffle serves both steps.  A task looks up its share of the accounts, one number each, so no side is sorted.
+        out, users = out.repartition("user_id"), users.select("id").hint("shuffle_hash")
+    return _of_accounts(out.groupBy("user_id", "year").agg(F.min("first_paid").alias("first_paid")), users)
 
 
 def compact(spark: SparkSession, root: str) -> int | None:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from stowage.plans.streams import activity_years_stream
 from stowage.streaming import activity
 
 SCHEMA = "id long, user_id long, status string, created_at timestamp_ntz"
@@ -85,3 +86,16 @@ def test_continuous_trigger_resumes_from_the_same_progress(spark, scratch):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part{i}")
     activity.run(spark, f"{scratch}/in/*", schema, users, out)
     assert _result(activity.current(spark, out)) == EXPECTED
+
+
+def test_accounts_are_joined_to_the_result_and_not_to_every_file(spark, scratch):
+    payments = f"{scratch}/in/wp_mepr_transactions.parquet"
+    for i, rows in enumerate([*FILES, [(11, None, "complete", _ts(2021)), (12, 1, None, _ts(2017))]]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(payments)
+    accounts = lambda ids: spark.createDataFrame([(i,) for i in ids], "id long").write.mode("overwrite").parquet(
+        f"{scratch}/in/wp_users.parquet")
+    accounts([1, 2, 2, None])
+    assert _result(activity_years_stream(spark, f"{scratch}/in", f"{scratch}/out")) == EXPECTED
+    # The files are not read again, so their payments were kept without looking at the accounts.
+    accounts([1, 2, 9])
+    assert _result(activity_years_stream(spark, f"{scratch}/in", f"{scratch}/out")) == EXPECTED | {(9, 2021): _ts(2021)}
